@@ -8,7 +8,7 @@ turns local ranks into group ranks. Only the few rows at the wanted ranks are
 then kept and interpolated.
 
 Percentiles interpolate linearly between closest ranks: position p x (n - 1),
-counted from 0 in the sorted values.
+counted from 0 in the sorted values, the same definition as NumPy's default.
 """
 
 from __future__ import annotations
@@ -54,7 +54,11 @@ def exact_quantiles(
         hi = F.max(F.when(F.col("_r") == F.col(f"{name}__hi"), F.col("_v")))
         aggs += [lo.alias(f"{name}__vlo"), hi.alias(f"{name}__vhi"), F.first(f"{name}__f").alias(f"{name}__f")]
     grouped = picked.groupBy(*keys).agg(*aggs)
-    return grouped.select(
-        *keys,
-        *[(F.col(f"{n}__vlo") + F.col(f"{n}__f") * (F.col(f"{n}__vhi") - F.col(f"{n}__vlo"))).alias(n) for n in probs],
-    )
+    return grouped.select(*keys, *[lerp(F.col(f"{n}__vlo"), F.col(f"{n}__vhi"), F.col(f"{n}__f")).alias(n) for n in probs])
+
+
+def lerp(lo, hi, t):
+    """Linear interpolation as NumPy computes it: from the nearer end, so results do
+    not depend on which end a half-way point is measured from."""
+    d = hi - lo
+    return F.when(t < 0.5, lo + d * t).otherwise(hi - d * (1 - t))

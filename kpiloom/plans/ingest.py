@@ -154,3 +154,32 @@ def source_scan(spark: SparkSession, base: str) -> DataFrame:
         "sheet_rows": (load(spark, base, "sheet_rows"), "sheet_id"),
     }
     return resolve_sources(load(spark, base, "data_sources"), feeds)
+
+
+# Reference SQL (DuckDB dialect) for the fact ingest and snapshot jobs.
+LATEST_FACT_VERSIONS_SQL = """
+WITH t AS (SELECT source_id, organization_id, date, trim(department) AS department, product, location, revenue, costs,
+  units_sold, customer_satisfaction, marketing_spend, new_customers, repeat_customers, website_visits, loaded_at
+  FROM daily_facts
+  WHERE source_id IS NOT NULL AND date IS NOT NULL AND department IS NOT NULL AND product IS NOT NULL AND location IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY source_id, date, department, product, location
+  ORDER BY loaded_at DESC NULLS LAST, organization_id DESC NULLS LAST, revenue DESC NULLS LAST, costs DESC NULLS LAST,
+    units_sold DESC NULLS LAST, customer_satisfaction DESC NULLS LAST, marketing_spend DESC NULLS LAST,
+    new_customers DESC NULLS LAST, repeat_customers DESC NULLS LAST, website_visits DESC NULLS LAST) AS rn FROM t)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+"""
+
+FACTS_WITHOUT_REFUNDS_SQL = "SELECT * FROM daily_facts WHERE NOT coalesce(revenue < 0, false)"
+
+SOURCE_FEED_COUNTS_SQL = """
+WITH c AS (
+  SELECT source_id AS id, 'daily_facts' AS feed, count(*) AS n FROM daily_facts GROUP BY 1
+  UNION ALL SELECT source_id, 'metric_results', count(*) FROM metric_results GROUP BY 1
+  UNION ALL SELECT source_id, 'employee_docs', count(*) FROM employee_docs GROUP BY 1
+  UNION ALL SELECT sheet_id, 'sheet_rows', count(*) FROM sheet_rows GROUP BY 1),
+s AS (SELECT source_id, lower(trim(source_type)) AS kind FROM data_sources),
+k AS (SELECT *, CASE WHEN kind IN ('postgresql', 'mysql', 'snowflake') THEN 'daily_facts' WHEN kind = 'salesforce' THEN 'metric_results'
+  WHEN kind = 'mongodb' THEN 'employee_docs' WHEN kind = 'google_sheets' THEN 'sheet_rows' END AS feed FROM s)
+SELECT k.source_id, kind, k.feed, k.feed IS NOT NULL AS known, CASE WHEN k.feed IS NOT NULL THEN coalesce(c.n, 0) END AS n_rows
+FROM k LEFT JOIN c ON c.id = k.source_id AND c.feed = k.feed
+"""

@@ -267,3 +267,11 @@ def has_data(
     return sources.join(hits, "source_id", "left").select(
         "source_id", F.coalesce("hit", F.lit(False)).alias("has_data")
     )
+
+
+# Reference SQL (DuckDB dialect) for the range check of fact-fed sources.
+SOURCES_WITH_DECEMBER_ROWS_SQL = """
+SELECT s.source_id, EXISTS (SELECT 1 FROM daily_facts f WHERE f.source_id = s.source_id
+  AND f.date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31') AS has_data
+FROM data_sources s WHERE lower(trim(s.source_type)) IN ('postgresql', 'mysql', 'snowflake')
+"""

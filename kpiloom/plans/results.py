@@ -71,3 +71,22 @@ def merge_sources_synonyms(
         "organization_id", F.col("canonical").alias("metric"),
         (F.col("_cur") / div).alias("current_value"), (F.col("_prev") / div).alias("previous_value"), "n_sources",
     )
+
+
+# Reference SQL (DuckDB dialect) for cleaning fetched metric results.
+CLEAN_RESULTS_SQL = r"""
+SELECT source_id, segment,
+  trim(regexp_replace(lower(metric_name), '[\s.\-_]+', '_', 'g'), '_') AS metric,
+  TRY_CAST(CASE WHEN regexp_full_match(substr(period, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN substr(period, 1, 10) END AS DATE) AS period,
+  CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(value) AS DOUBLE)
+       ELSE 0.0 END AS value,
+  fetched_at
+FROM metric_results
+"""
+
+NEWEST_RESULTS_SQL = f"""
+WITH c AS ({CLEAN_RESULTS_SQL})
+SELECT source_id, segment, metric, period, arg_max(value, (fetched_at, value)) AS value, max(fetched_at) AS fetched_at,
+  count(*) AS n_fetches
+FROM c WHERE period IS NOT NULL GROUP BY 1, 2, 3, 4
+"""

@@ -74,3 +74,38 @@ def merge_trends(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("organization_id", "date")
         .agg(F.sum("value").alias("value"), F.sum("ma3").alias("ma3"), F.sum("ma7").alias("ma7"))
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the daily-series reports return.
+DAILY_SERIES_SQL = """
+SELECT source_id, date, sum(revenue) AS value FROM daily_facts
+GROUP BY source_id, date HAVING sum(revenue) IS NOT NULL
+"""
+
+DAILY_REVENUE_CHANGES_SQL = f"""
+WITH s AS ({DAILY_SERIES_SQL}),
+l AS (SELECT *, lag(value) OVER (PARTITION BY source_id ORDER BY date) AS p FROM s)
+SELECT source_id, date, value AS current_value, p AS previous_value, value - p AS change,
+  CASE WHEN p = 0 THEN CASE WHEN value > 0 THEN 100.0 ELSE 0.0 END ELSE round((value - p) / abs(p) * 100, 2) END AS abs_base,
+  CASE WHEN p = 0 THEN 0.0 ELSE (value - p) / p * 100 END AS zero_base,
+  CASE WHEN p = 0 THEN CASE WHEN value > 0 THEN 100.0 ELSE 0.0 END ELSE round((value - p) / p * 100, 2) END AS hundred,
+  CASE WHEN value = 0 OR p = 0 THEN NULL ELSE (value - p) / p * 100 END AS strict
+FROM l WHERE p IS NOT NULL
+"""
+
+FORWARD_MOVING_AVERAGES_SQL = f"""
+WITH s AS ({DAILY_SERIES_SQL})
+SELECT source_id, date, value,
+  CASE WHEN count(value) OVER w3 = 3 THEN avg(value) OVER w3 END AS ma3,
+  CASE WHEN count(value) OVER w7 = 7 THEN avg(value) OVER w7 END AS ma7
+FROM s
+WINDOW w3 AS (PARTITION BY source_id ORDER BY date ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING),
+       w7 AS (PARTITION BY source_id ORDER BY date ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)
+"""
+
+FIRST_LAST_TREND_SQL = f"""
+WITH s AS ({DAILY_SERIES_SQL}),
+fl AS (SELECT source_id, arg_min(value, date) AS first_value, arg_max(value, date) AS last_value FROM s GROUP BY 1)
+SELECT *, CASE WHEN last_value - first_value > 0 THEN 'up' WHEN last_value - first_value < 0 THEN 'down'
+  ELSE 'stable' END AS trend FROM fl
+"""
