@@ -77,13 +77,25 @@ def check_calculation(facts: DataFrame, text: str | None) -> tuple:
     return (text, True, final_text, final_expr, None)
 
 
+_VERDICTS: dict[tuple[str, str | None], tuple] = {}
+
+
+def cached_check(facts: DataFrame, text: str | None) -> tuple:
+    """:func:`check_calculation`, remembered per fact schema and text (the verdict
+    depends on nothing else)."""
+    key = (facts.schema.json(), text)
+    if key not in _VERDICTS:
+        _VERDICTS[key] = check_calculation(facts, text)
+    return _VERDICTS[key]
+
+
 def check_calculations(facts: DataFrame, calculations: DataFrame, column: str = "calculation") -> DataFrame:
     """One row per distinct calculation text of ``calculations`` with the verdict.
 
     Only the distinct texts reach the driver; the result is a small frame that
     callers broadcast back onto the catalog."""
     texts = [r[0] for r in calculations.select(column).distinct().collect()]
-    rows = [check_calculation(facts, t) for t in sorted(texts, key=lambda s: (s is None, s or ""))]
+    rows = [cached_check(facts, t) for t in sorted(texts, key=lambda s: (s is None, s or ""))]
     spark = facts.sparkSession
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
