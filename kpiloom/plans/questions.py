@@ -7,36 +7,60 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..rules import QUESTION_WORDS, contains_any
+from ..rules import QUESTION_WORDS
 from ..tables import load
 from . import metrics as M
 
 FALLBACK_METRICS = 5
 
 
+MAX_PHRASES_PER_PASS = 2000
+
+
+def match_phrases(candidates: DataFrame) -> DataFrame:
+    """(organization_id, metric_id, phrase, rank): the lower-cased texts whose presence
+    in a question selects a metric; rank 1 name, 2 dependency, 3 category word."""
+    name = candidates.select("organization_id", "metric_id", F.lower("name").alias("phrase"), F.lit(1).alias("rank"))
+    deps = candidates.select(
+        "organization_id", "metric_id",
+        F.explode(F.coalesce("data_dependencies", F.array().cast("array<string>"))).alias("phrase"),
+    ).select("organization_id", "metric_id", F.lower("phrase").alias("phrase"), F.lit(2).alias("rank"))
+    words = F.create_map(*[x for cat, ws in QUESTION_WORDS.items() for x in (F.lit(cat), F.array(*[F.lit(w) for w in ws]))])
+    cats = candidates.select("organization_id", "metric_id", F.explode(words[F.col("category")]).alias("phrase"),
+                             F.lit(3).alias("rank"))
+    return name.unionByName(deps).unionByName(cats).where(F.col("phrase").isNotNull() & (F.length("phrase") > 0))
+
+
 def route(questions: DataFrame, candidates: DataFrame, fallback: int = FALLBACK_METRICS) -> DataFrame:
     """Match each question to the candidate metrics of its organisation it mentions.
 
     ``candidates`` has organization_id, metric_id, name, category and
     data_dependencies. The match is by name, then dependency, then category word;
     questions without a match get the organisation's first ``fallback`` candidates.
-    The metric side is joined on the organisation, so the work per question is the
-    size of its organisation's catalog."""
-    q = questions.select("interaction_id", "organization_id", F.lower("question").alias("_q"))
-    c = candidates.select(
-        "organization_id", "metric_id", F.lower("name").alias("_name"), "category",
-        F.transform(F.coalesce("data_dependencies", F.array().cast("array<string>")), lambda d: F.lower(d)).alias("_deps"),
-    )
-    pairs = q.join(c, "organization_id")
-    text = F.col("_q")
-    by_name = F.col("_name").isNotNull() & (F.length("_name") > 0) & (F.instr(text, F.col("_name")) > 0)
-    by_dep = F.exists("_deps", lambda d: d.isNotNull() & (F.instr(text, d) > 0))
-    by_cat = F.lit(False)
-    for cat, words in QUESTION_WORDS.items():
-        by_cat = by_cat | ((F.col("category") == cat) & contains_any(text, words))
-    reason = F.when(by_name, "name").when(by_dep, "dependency").when(by_cat, "category")
-    matched = pairs.select("interaction_id", "metric_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
+    The distinct match phrases are catalog vocabulary; each question is tested
+    against them in the JVM and only the phrases it contains are joined back on
+    (organisation, phrase), so no question is paired with metrics it does not
+    mention. Large vocabularies are processed in passes."""
+    phrases = match_phrases(candidates)
+    vocab = sorted(r[0] for r in phrases.select("phrase").distinct().collect())
+    q = questions.select("interaction_id", "organization_id", F.lower("question").alias("_q"))
+    hits = None
+    for start in range(0, len(vocab), MAX_PHRASES_PER_PASS):
+        words = F.array(*[F.lit(w) for w in vocab[start : start + MAX_PHRASES_PER_PASS]])
+        found = q.select("interaction_id", "organization_id",
+                         F.explode(F.filter(words, lambda w: F.instr(F.col("_q"), w) > 0)).alias("phrase"))
+        hits = found if hits is None else hits.unionByName(found)
+    reasons = F.create_map(F.lit(1), F.lit("name"), F.lit(2), F.lit("dependency"), F.lit(3), F.lit("category"))
+    if hits is None:
+        matched = questions.sparkSession.createDataFrame([], "interaction_id bigint, metric_id bigint, reason string")
+    else:
+        matched = (
+            hits.join(phrases, ["organization_id", "phrase"])
+            .groupBy("interaction_id", "metric_id")
+            .agg(F.min("rank").alias("_rank"))
+            .select("interaction_id", "metric_id", reasons[F.col("_rank")].alias("reason"))
+        )
     first = candidates.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("organization_id").orderBy("metric_id"))
     ).where(F.col("_rn") <= fallback).select("organization_id", "metric_id")
