@@ -263,3 +263,11 @@ def suggest_questions(spark: SparkSession, base: str) -> DataFrame:
         "article_id", F.when(stored, "stored").otherwise("generated").alias("origin"),
         F.size(questions).cast("int").alias("n"), questions.alias("questions"),
     )
+
+
+def aligned_with_charts(spark: SparkSession, base: str) -> DataFrame:
+    """Current-against-previous month pairs with the chart specification of each."""
+    pairs = M.align_periods(spark, base)
+    spec = chart_choice(traits(pairs))
+    return spec.select("metric_id", "metric", "current_value", "previous_value", "change", "change_pct",
+                       "chart_type", "stack_type", "show_points", "show_labels", "axis_label", "format_type")
