@@ -8,7 +8,7 @@ ever gathered in one task, and every round is written to the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.session import scratch_path
@@ -21,6 +21,20 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def block_pairs(id_: str, blocks: Column) -> Column:
+    """Numbers of the pairs of blocks that a row takes part in, for groups too large for a task.
+
+    Rows are dealt over ``blocks`` blocks by id; pair x * blocks + y (x <= y) holds two of them,
+    or one. Any two rows of the group meet in some pair. With one block, that is pair 0.
+    """
+    own = block_of(id_, blocks)
+    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda x: F.least(x, own) * blocks + F.greatest(x, own))
+
+
+def block_of(id_: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(id_, F.lit("block")), blocks)
+
+
 def _toward_least(links: DataFrame) -> DataFrame:
     """Each node's neighbours (a > b on every row is not required) linked to the least one."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))

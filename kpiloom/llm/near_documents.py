@@ -24,11 +24,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm.arrow import group_starts, list_array, lists, text_slices, whole_groups
-from kpiloom.llm.links import components, stored
+from kpiloom.llm.links import block_pairs, components, stored
 from kpiloom.llm.words import mix, runs, words_of
 from kpiloom.tables import load
 
@@ -154,12 +154,6 @@ def _similar(percent: int) -> Callable:
     return rule
 
 
-def _cells(blocks: Column) -> Column:
-    """Numbers of the pairs of blocks that a document takes part in; one if there is one block."""
-    own = F.pmod(F.xxhash64("doc_id", F.lit("block")), blocks)
-    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda x: F.least(x, own) * blocks + F.greatest(x, own))
-
-
 def _families(spark: SparkSession, sketches: DataFrame) -> DataFrame:
     """Documents that may be similar to others, by family."""
     hashes = sketches.select("doc_id", F.explode("sketch").alias("list"))
@@ -171,7 +165,7 @@ def _families(spark: SparkSession, sketches: DataFrame) -> DataFrame:
         sketches.join(repeated, "doc_id")
         .where(chosen > 0)
         .select("doc_id", "sketch", F.explode(F.slice("common", F.lit(1), chosen)).alias("at"))
-        .select("doc_id", "sketch", "at.list", F.explode(_cells(F.ceil(F.col("at.n") / LIST_BLOCK))).alias("cell"))
+        .select("doc_id", "sketch", "at.list", F.explode(block_pairs("doc_id", F.ceil(F.col("at.n") / LIST_BLOCK))).alias("cell"))
     )
     links = listed.repartition("list", "cell").sortWithinPartitions("list", "cell", "doc_id").mapInArrow(
         lambda batches: _links(batches, "sketch", _maybe_similar), "a long, b long")
@@ -208,7 +202,7 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = 5, percent: in
 
     whole = docs.join(places, "doc_id").select("doc_id", "list", "blocks", "text").mapInArrow(
         sets, "doc_id long, list long, blocks long, shingles array<long>")
-    cells = whole.select("doc_id", "list", "shingles", F.explode(_cells(F.col("blocks"))).alias("cell"))
+    cells = whole.select("doc_id", "list", "shingles", F.explode(block_pairs("doc_id", F.col("blocks"))).alias("cell"))
     links = cells.repartition("list", "cell").sortWithinPartitions("list", "cell", "doc_id").mapInArrow(
         lambda batches: _links(batches, "shingles", _similar(percent)), "a long, b long")
     groups = components(spark, links.unionByName(copies))

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kpiloom.llm.arrow import list_array, lists, text_slices
 from kpiloom.llm.links import stored
@@ -178,23 +179,26 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
     return compact.unionByName(compared)
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``(doc_id, n_words, n_removed, text)`` of every row of ``docs(doc_id, text, ...)``.
+def without_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, respace: bool = False) -> DataFrame:
+    """``docs(doc_id, text, ...)`` without repeated passages, with ``n_words`` and ``n_removed``.
 
-    ``text`` holds the words kept, joined by one space. A word goes if it lies in a window of
-    ``window`` words that also starts in a document with a smaller doc_id; windows are judged
-    on the input, so a passage stays in exactly the first document that holds it. NULL and
-    empty texts have no words. A row without doc_id keeps all its words and removes none
-    elsewhere. Rows that repeat a doc_id lose the words that any of them loses.
+    A word goes if it lies in a window of ``window`` words that also starts in a document with
+    a smaller doc_id; windows are judged on the input, so a passage stays in exactly the first
+    document that holds it. The words kept are joined by one space; a text that loses none
+    stays as it is unless ``respace`` is set. NULL and empty texts have no words and come back
+    empty. A row without doc_id keeps all its words and removes none elsewhere. Rows that repeat
+    a doc_id lose the words that any of them loses. Other columns pass through; ones already
+    named n_words or n_removed are replaced.
     """
-    spans = repeated_spans(spark, docs, window).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    whole = docs.select("doc_id", "text").join(spans, "doc_id", "left").select(
-        "doc_id", "text", *(F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in ("starts", "stops")))
+    kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    spans = repeated_spans(spark, docs, window).groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
+    whole = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").select(
+        *kept, *(F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in ("_starts", "_stops")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            (starts, bounds), (stops, _) = lists(part.column("starts")), lists(part.column("stops"))
+            (starts, bounds), (stops, _) = lists(part.column("_starts")), lists(part.column("_stops"))
             counts, removed, texts = [], [], []
             for i, text in enumerate(text_bytes(part.column("text"))):
                 words = text.split()
@@ -205,15 +209,15 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW)
                         keep[a:b] = False
                     words = list(compress(words, keep))
                 removed.append(counts[-1] - len(words))
-                texts.append(b" ".join(words))
+                texts.append(b" ".join(words) if respace or removed[-1] else text)
+            new = {"text": pa.array(texts, pa.binary()).cast(pa.string())}
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
-                ["doc_id", "n_words", "n_removed", "text"])
+                [*(new.get(c, part.column(c)) for c in kept), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*kept, "n_words", "n_removed"])
 
-    return whole.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    return whole.mapInArrow(cut, StructType([docs.schema[c] for c in kept]).add("n_words", "long").add("n_removed", "long"))
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Words and removed words of every document, with a digest of the words kept."""
-    kept = without_repeats(spark, load(spark, base, "documents"))
+    kept = without_repeats(spark, load(spark, base, "documents").select("doc_id", "text"), respace=True)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
