@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from kpiloom.llm.arrow import text_slices
 from kpiloom.llm.encoding import vocabulary_file
 from kpiloom.llm.links import stored
+from kpiloom.llm.words import mix, runs
 from kpiloom.tables import load
 
 TRAINING_ROWS = 400  # labelled texts per language, chosen by a hash of their ids
@@ -62,22 +63,44 @@ def words_in(text: str) -> list[str]:
     return out
 
 
+class _PieceIndex:
+    """Vocabulary pieces by length and hash, to find those of many words at once."""
+
+    def __init__(self, pieces: dict[str, int]):
+        self.unknown = len(pieces)
+        self.by_length = {}
+        for n in sorted({len(p) for p in pieces}):
+            own = [p for p in pieces if len(p) == n]
+            hashes = runs(_characters("".join(own)), n)[::n]
+            order = np.argsort(hashes)
+            self.by_length[n] = hashes[order], np.array([pieces[p] for p in own])[order]
+
+
+def _characters(text: str) -> np.ndarray:
+    return mix(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+
+
 class _Lattice:
-    """All vocabulary pieces inside each word, ordered by the place where they end."""
-
-    def __init__(self, words: list[str], pieces: dict[str, int], longest: int):
-        known, unknown, found = pieces.get, len(pieces), []
-        for w, word in enumerate(words):
-            n = len(word)
-            for i in range(n):
-                for j in range(i + 1, min(n, i + longest) + 1):
-                    if (piece := known(word[i:j])) is not None:
-                        found.append((j, i, w, piece))
-                    elif j == i + 1:
-                        found.append((j, i, w, unknown))
-        arcs = np.array(found, np.int64).reshape(-1, 4)
-        self.end, self.start, self.word, self.piece = arcs[np.argsort(arcs[:, 0], kind="stable")].T
+    """All vocabulary pieces inside each word, ordered by the place where they end, then by word."""
+
+    def __init__(self, words: list[str], index: _PieceIndex):
         self.length = np.fromiter(map(len, words), np.int64, len(words))
+        characters = _characters("".join(words))
+        word = np.repeat(np.arange(len(words)), self.length)
+        place = np.arange(len(word)) - np.repeat(np.cumsum(self.length) - self.length, self.length)
+        room = self.length[word] - place
+        arcs = []
+        for n in {1: None} | index.by_length:
+            at = np.flatnonzero(room >= n)
+            hashes, pieces = index.by_length.get(n, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+            wanted = runs(characters, n)[at]
+            slot = np.searchsorted(hashes, wanted)
+            hit = np.append(hashes, np.uint64(0))[slot] == wanted
+            piece = np.where(hit, np.append(pieces, 0)[slot], index.unknown)
+            keep = hit | (n == 1)  # a letter that is no piece is still a way on
+            arcs.append(np.stack([place[at[keep]] + n, place[at[keep]], word[at[keep]], piece[keep]]))
+        arcs = np.concatenate(arcs, axis=1)
+        self.end, self.start, self.word, self.piece = arcs[:, np.argsort(arcs[0] * len(words) + arcs[2])]
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """Chance of each word's first n characters, for every n and language."""
@@ -107,14 +130,13 @@ class _Lattice:
 def _expected_counts(words: DataFrame, model: Model) -> DataFrame:
     """How often each language uses each piece, over all segmentations of its words."""
     column = {name: i for i, name in enumerate(model.languages)}
-    longest = max(map(len, model.pieces), default=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(model.chances)
+        total, index = np.zeros_like(model.chances), _PieceIndex(model.pieces)
         for batch in batches:
             for at in range(0, batch.num_rows, 5_000):
                 part = batch.slice(at, 5_000)
-                lattice = _Lattice(part.column("word").to_pylist(), model.pieces, longest)
+                lattice = _Lattice(part.column("word").to_pylist(), index)
                 before, after = lattice.forward(model.chances), lattice.backward(model.chances)
                 own = np.array([column[x] for x in part.column("lang").to_pylist()], np.int64)[lattice.word]
                 weight = part.column("n").to_numpy()[lattice.word] / after[0, lattice.word, own]
@@ -161,7 +183,7 @@ class _Scorer:
 
     def __init__(self, model: Model, limit: int = 400_000):
         self.model, self.limit = model, limit
-        self.longest = max(map(len, model.pieces), default=1)
+        self.index = _PieceIndex(model.pieces)
         self.clear()
 
     def clear(self) -> None:
@@ -190,7 +212,7 @@ class _Scorer:
         logs = np.zeros((len(distinct), len(self.model.languages)))
         todo = list(distinct)
         for i in range(0, len(todo), 5_000):
-            lattice = _Lattice(todo[i : i + 5_000], self.model.pieces, self.longest)
+            lattice = _Lattice(todo[i : i + 5_000], self.index)
             logs[i : i + 5_000] = np.log(lattice.forward(self.model.chances)[lattice.length, np.arange(len(lattice.length))])
         base = len(self.known)
         while base + len(chunks) > len(self.scores):

@@ -71,6 +71,8 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of each run of ``n`` consecutive words; item i covers words i to i + n - 1."""
+    if len(hashes) < n:
+        return hashes[:0]
     out, width = None, 0
     piece, size = hashes, 1
     while True:
@@ -82,7 +84,7 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
             width += size
         size *= 2
         if size > n:
-            return out[: max(0, len(hashes) - n + 1)]
+            return out[: len(hashes) - n + 1]
         piece = piece[: max(0, len(piece) - size // 2)] * np.uint64(pow(_STEP, size // 2, 1 << 64)) + piece[size // 2 :]
 
 
