@@ -4,7 +4,9 @@ A calculation is an SQL aggregate over a fact table. It is accepted when it is a
 single expression (no statement separator, no FROM, no write keyword, no
 reflection call) that Spark's analyzer resolves against the fact table. An
 accepted expression without an aggregate is wrapped in ``AVG``. Checks run once
-per distinct calculation text and never start a job.
+per distinct calculation text. Where a report says which calculations survive, they are
+also tried over the table, all in one job; only when that fails is the set halved to find
+the culprits. Other reports need no trial, as a failing value is NULL there.
 """
 
 from __future__ import annotations
@@ -46,7 +48,7 @@ def _analyzes(df: DataFrame, expr: str, aggregate: bool) -> tuple[bool, str | No
         schema = (df.agg(col) if aggregate else df.select(col)).schema
         return True, None, schema.fields[0].dataType
     except (PySparkException, ValueError) as exc:
-        return False, str(exc).split("\n")[0][:200], None
+        return False, str(exc).split("\n")[0], None
 
 
 def check_calculation(facts: DataFrame, text: str | None) -> tuple:
@@ -89,15 +91,31 @@ def cached_check(facts: DataFrame, text: str | None) -> tuple:
     return _VERDICTS[key]
 
 
-def check_calculations(facts: DataFrame, calculations: DataFrame, column: str = "calculation") -> DataFrame:
+def runtime_failures(facts: DataFrame, expressions: list[str]) -> dict[str, str]:
+    """Reason by expression, for those aggregates that fail over ``facts`` as a whole."""
+    if not expressions:
+        return {}
+    try:
+        facts.agg(*[F.expr(e) for e in expressions]).collect()
+        return {}
+    except PySparkException as exc:
+        if len(expressions) == 1:
+            return {expressions[0]: str(exc).split("\n")[0]}
+    half = len(expressions) // 2
+    return runtime_failures(facts, expressions[:half]) | runtime_failures(facts, expressions[half:])
+
+
+def check_calculations(facts: DataFrame, calculations: DataFrame, column: str = "calculation", trial: bool = False) -> DataFrame:
     """One row per distinct calculation text of ``calculations`` with the verdict.
 
     Only the distinct texts reach the driver; the result is a small frame that
-    callers broadcast back onto the catalog."""
+    callers join back onto the catalog. ``trial`` also rejects what fails when run."""
     texts = [r[0] for r in calculations.select(column).distinct().collect()]
     rows = [cached_check(facts, t) for t in sorted(texts, key=lambda s: (s is None, s or ""))]
-    spark = facts.sparkSession
-    return spark.createDataFrame(rows, CHECK_SCHEMA)
+    if trial:
+        failed = runtime_failures(facts, sorted({r[3] for r in rows if r[1]}))
+        rows = [(r[0], False, None, None, failed[r[3]]) if r[3] in failed else r for r in rows]
+    return facts.sparkSession.createDataFrame(rows, CHECK_SCHEMA)
 
 
 def fact_fed_sources(sources: DataFrame) -> DataFrame:
@@ -105,7 +123,7 @@ def fact_fed_sources(sources: DataFrame) -> DataFrame:
     return sources.where(F.lower(F.trim("source_type")).isin(*SQL_SOURCE_TYPES))
 
 
-def validated_catalog(catalog: DataFrame, sources: DataFrame, facts: DataFrame) -> DataFrame:
+def validated_catalog(catalog: DataFrame, sources: DataFrame, facts: DataFrame, trial: bool = False) -> DataFrame:
     """Catalog rows of fact-fed sources with the verdict on their calculation.
 
     Adds ``source_id``, ``organization_id``, ``metric`` (normalized name),
@@ -114,9 +132,9 @@ def validated_catalog(catalog: DataFrame, sources: DataFrame, facts: DataFrame)
         F.col("source_id").alias("connection_id"), "organization_id", F.col("name").alias("source_name")
     )
     rows = catalog.join(fed, "connection_id")
-    verdicts = check_calculations(facts, rows)
+    verdicts = check_calculations(facts, rows, trial=trial)
     return (
-        rows.join(F.broadcast(verdicts), "calculation", "left")
+        rows.join(verdicts, "calculation", "left")
         .withColumn("source_id", F.col("connection_id"))
         .withColumn("metric", normalize_metric_name("name"))
     )

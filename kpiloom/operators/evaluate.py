@@ -11,18 +11,34 @@ pick each metric's value.
 
 When there are many distinct expressions they are evaluated in chunks, each over
 only the sources that use them, and the chunks are unioned.
+
+All expressions of a chunk run for all of its sources, so none may end the job: division
+by zero, a bad cast or an overflow gives NULL for that metric and group alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_EXPRESSIONS_PER_SCAN = 64
 
 
+@contextmanager
+def errors_as_null(spark: SparkSession) -> Iterator[None]:
+    """Expressions resolved inside give NULL where they would otherwise fail."""
+    name = "spark.sql.ansi.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def evaluate_metrics(
     facts: DataFrame,
     metrics: DataFrame,
@@ -56,7 +72,8 @@ def evaluate_metrics(
         used_sources = chunk_metrics.select(source_col).distinct()
         rows = facts.join(used_sources, source_col, "left_semi")
         values = F.array(*[F.expr(t).cast("double") for t in chunk]).alias("_values")
-        grouped = rows.groupBy(source_col, *by).agg(values)
+        with errors_as_null(spark):
+            grouped = rows.groupBy(source_col, *by).agg(values)
         parts.append(
             grouped.join(chunk_metrics, source_col)
             .withColumn("value", F.element_at("_values", F.col("calc_idx") - start + 1))

@@ -50,8 +50,12 @@ def feed_articles(spark: SparkSession, base: str, today: dt.date = M.AS_OF) -> D
         )).alias("_w"),
     ).select("request_id", F.col("organization_id").alias("_org"), "_w.*")
     metrics, facts = M.usable(spark, base)
-    tagged = facts.join(
-        spans, (facts.organization_id == spans._org) & (F.col("date") >= F.col("w_start")) & (F.col("date") <= F.col("w_end"))
+    # Windows belong to an organisation's registered sources, whatever their rows say.
+    owned = metrics.select(F.col("organization_id").alias("_org"), F.col("source_id").alias("_source")).distinct()
+    spans = spans.join(owned, "_org")
+    first, last = spans.agg(F.min("w_start"), F.max("w_end")).first()
+    tagged = facts.where(F.col("date").between(F.lit(first), F.lit(last))).join(
+        spans, (facts.source_id == spans._source) & (F.col("date") >= F.col("w_start")) & (F.col("date") <= F.col("w_end"))
     )
     values = evaluate_metrics(tagged, metrics.select("source_id", "metric_id", "expression"), by=["request_id", "window"])
     pivot = values.groupBy("request_id", "metric_id").agg(

@@ -47,7 +47,7 @@ def validate_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Every catalog calculation of fact-fed sources, accepted or not, with its
     value over the source's whole fact table."""
     catalog, sources, facts = _inputs(spark, base)
-    checked = validated_catalog(catalog, sources, facts)
+    checked = validated_catalog(catalog, sources, facts, trial=True)
     values = evaluate_metrics(facts, checked.where("accepted").select("source_id", "metric_id", "expression"))
     return checked.join(values.select("metric_id", "value"), "metric_id", "left").select(
         "metric_id", "connection_id", F.coalesce("accepted", F.lit(False)).alias("accepted"),
