@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.breakdown import pct_of
 from ..session import scratch_path
 from ..sources import documents, facts as facts_src, sheets, sinks
 from ..sources.scan import resolve_sources
@@ -120,10 +121,20 @@ def sheet_kpi_series(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def sheet_channel_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sums per spreadsheet source and channel, with the channel's share of the
+    sheet's month. Rows without a channel count in the month's totals only."""
+    measures = ("revenue", "orders", "ad_spend")
+    rows = sheets.typed_rows(load(spark, base, "sheet_rows")).where(F.col("date").isNotNull())
+    sums = rows.groupBy("sheet_id", "channel", F.trunc("date", "month").alias("month")).agg(*[F.sum(m).alias(m) for m in measures])
+    month = Window.partitionBy("sheet_id", "month")
+    shares = {f"{m}_pct": F.coalesce(pct_of(m, F.sum(m).over(month)), F.lit(0.0)) for m in measures}
+    return sums.withColumns(shares).where(F.col("channel").isNotNull()).select(
+        "sheet_id", "channel", "month", *measures, *shares)
+
+
 def headcount_by_join_month(spark: SparkSession, base: str) -> DataFrame:
     """Joiners, mean salary and running headcount per document source and month."""
-    from pyspark.sql import Window
-
     emp = documents.ingest_employees(load(spark, base, "employee_docs"))
     monthly = emp.groupBy("source_id", F.trunc("date_of_joining", "month").alias("month")).agg(
         F.count("*").alias("joiners"), F.avg("salary").alias("avg_salary")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import changes
+from ..operators.catalog import validated_catalog
 from ..operators.compare import range_days
 from ..operators.evaluate import evaluate_metrics
 from ..tables import load
@@ -79,18 +80,26 @@ def analytics_matrix(spark: SparkSession, base: str, as_of: dt.date = M.AS_OF) -
     )
 
 
-def skipped_config_items(spark: SparkSession, base: str) -> DataFrame:
-    """Listed metric ids that are missing or unusable and dimensions that are not
-    fact columns, per active configuration."""
-    configs, metrics, facts = _config_parts(spark, base)
-    ids = configs.select("config_id", F.explode(F.array_distinct("metrics")).alias("item"))
-    missing = ids.join(metrics.select(F.col("metric_id").alias("item")), "item", "left_anti").select(
-        "config_id", F.lit("metric").alias("kind"), F.col("item").cast("string").alias("item")
-    )
-    dims = configs.select("config_id", F.explode(F.array_distinct("dimensions")).alias("item")).where(
-        ~F.col("item").isin(*facts.columns)
+def config_skips(spark: SparkSession, base: str) -> DataFrame:
+    """Metric ids and dimensions that active configurations list but their run skips, and
+    why: a metric is missing, inactive, of another kind of source or rejected; a dimension
+    is no column of the fact table."""
+    configs = load(spark, base, "analytics_configs").where("is_active")
+    catalog, sources, facts = (load(spark, base, t) for t in ("metric_catalog", "data_sources", "daily_facts"))
+    checked = validated_catalog(catalog, sources, facts, trial=True).select(
+        "metric_id", F.coalesce("accepted", F.lit(False)).alias("accepted"))
+    known = catalog.select("metric_id", "is_active").join(checked, "metric_id", "left")
+    listed = configs.select("config_id", F.explode(F.array_distinct("metrics")).alias("metric_id")).where("metric_id is not null")
+    reason = (
+        F.when(F.col("is_active").isNull(), "missing").when(~F.col("is_active"), "inactive")
+        .when(F.col("accepted").isNull(), "source").when(~F.col("accepted"), "rejected")
     )
-    return missing.unionByName(dims.select("config_id", F.lit("dimension").alias("kind"), "item"))
+    metrics = listed.join(known, "metric_id", "left").select(
+        "config_id", F.lit("metric").alias("kind"), F.col("metric_id").cast("string").alias("item"), reason.alias("reason"))
+    columns = [c.lower() for c in facts.columns]
+    dimensions = configs.select("config_id", F.explode(F.array_distinct("dimensions")).alias("item")).select(
+        "config_id", F.lit("dimension").alias("kind"), "item", F.when(~F.lower("item").isin(columns), "missing").alias("reason"))
+    return metrics.unionByName(dimensions).where("reason is not null")
 
 
 def summarize_moves(matrix: DataFrame) -> DataFrame:
