@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of about a megabyte of text, so that arrays per byte or word stay small.
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``size`` bytes of text, so that arrays per byte or word stay small.
 
     A longer text is a slice of its own. NULL texts become empty ones.
     """
@@ -23,7 +23,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -2,9 +2,9 @@
 tokenizers library computes them, and equal to its ids.
 
 Byte-level vocabularies go through tiktoken, whose merge ranks are the ids themselves. In
-vocabularies of lower-cased words, a word's last character carries an end mark; the mark
-becomes one more byte that no UTF-8 text holds, and then the same merging applies. There a
-text is also cut at white space and the ids of each distinct chunk are remembered.
+vocabularies of lower-cased words, a word's last character carries an end mark; a space takes
+its place, which no word holds, and then the same merging applies. There texts are also cut at
+white space, and only the distinct chunks are encoded.
 """
 
 from __future__ import annotations
@@ -12,25 +12,24 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
-from array import array
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 
-# The split patterns of the two kinds of vocabulary; the first in possessive form.
+# The split patterns of the two kinds of vocabulary; the first in possessive form,
+# the second without the runs of letters.
 BYTE_PARTS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
-WORD_END = "</w>"
-_LONG = 48  # longer chunks hardly repeat and are not remembered
+_NOT_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+")  # the other parts are runs of letters
 # Texts with other characters than these go to the library: Unicode versions and lower-casing
 # rules agree on Latin, Greek, Cyrillic, kana and common Chinese characters and on punctuation,
-# but for a few letters and separators.
-_UNSURE = re.compile(
-    "[\\x1c-\\x1f\u0130\u03a3]|[^\\x00-\u024f\u0391-\u03c9\u0400-\u045f\u2010-\u2027\u20ac\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]"
-).search
+# but for a few letters and separators. None of these characters combine with each other.
+_UNSURE = (
+    r"[\x1c-\x1f\x{130}\x{3a3}]|[^\x00-\x{24f}\x{391}-\x{3c9}\x{400}-\x{45f}\x{2010}-\x{2027}\x{20ac}"
+    r"\x{3041}-\x{3096}\x{30a1}-\x{30fa}\x{4e00}-\x{9fa5}]"
+)
 
 _ENCODERS: dict[str, ByteEncoder | WordEncoder] = {}
 
@@ -72,36 +71,42 @@ class ByteEncoder:
 
 
 class WordEncoder:
-    """Ids under a vocabulary of lower-cased words, remembering up to ``limit`` chunks."""
+    """Ids under a vocabulary of lower-cased words, found once for each distinct chunk of the texts."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        ranks, special = read_vocabulary(path)
+        ids, special = read_vocabulary(path)
+        ranks = {(token[:-1] + b" " if token[1:].endswith(b"\xff") else token): i for token, i in ids.items()}
         self.library = Tokenizer.from_file(path)
-        self.merge = tiktoken.Encoding("words", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
-        self.special, self.split = list(special), regex.compile(WORD_PARTS).findall
-        self.limit, self.known = limit, {}
+        self.words = tiktoken.Encoding("words", pat_str=r"[^ \n]++ |\n", mergeable_ranks=ranks, special_tokens={})
+        self.unsure = "|".join([_UNSURE, *map(re.escape, special)])
+        self.line_end = ranks[b"\n"]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        chunks = [[] if self._needs_library(t) else t.lower().split() for t in texts]
-        new = set(chain.from_iterable(chunks)).difference(self.known)
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = set(chain.from_iterable(chunks))
-        for c in new:
-            self.known[c] = array("I", chain.from_iterable([self.merge(p.encode() + b"\xff") for p in self.split(c)])).tobytes()
-        out = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
-        for c in new:
-            if len(c) > _LONG:
-                del self.known[c]
-        return [np.frombuffer(o, "<u4") if c or not t else self._library_ids(t) for o, c, t in zip(out, chunks, texts)]
-
-    def _needs_library(self, text: str) -> bool:
-        if text.isascii():
-            return any(s in text for s in self.special) or bool(_UNSURE(text))
-        return any(s in text for s in self.special) or bool(_UNSURE(text)) or not unicodedata.is_normalized("NFC", text)
+        chunks = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = chunks.values.dictionary_encode()
+        code = coded.indices.to_numpy()
+        flat, start, size = self._chunk_ids(coded.dictionary)
+        sizes = size[code]
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        # An id's place in flat: that of its chunk there, and how far into the chunk it is.
+        ids = flat[np.repeat(start[code] - stops[:-1], sizes) + np.arange(stops[-1])]
+        unsure = pc.match_substring_regex(coded.dictionary, self.unsure).to_numpy(zero_copy_only=False)
+        before = np.concatenate([[0], np.cumsum(unsure[code])])
+        bounds = chunks.offsets.to_numpy()
+        cuts, known = stops[bounds], np.diff(before[bounds]) == 0
+        return [ids[a:b] if k else self._library_ids(t) for a, b, k, t in zip(cuts[:-1], cuts[1:], known, texts)]
+
+    def _chunk_ids(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, start, size): chunk i has ids[start[i] : start[i] + size[i]]. Every chunk is a
+        line, and every part of it ends in a space, which stands for the end mark."""
+        lines = " \n".join([*chunks.to_pylist(), ""]).lower().replace("\x85", " ").replace("\xa0", " ")
+        ids = self.words.encode_to_numpy(_NOT_WORDS.sub(r" \g<0> ", lines), disallowed_special=())
+        ends = np.flatnonzero(ids == self.line_end)
+        start = np.concatenate([[0], ends + 1])[:-1]
+        return ids, start, ends - start
 
     def _library_ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")

@@ -80,7 +80,7 @@ def write_token_blocks(docs: DataFrame, path: str, vocabulary: str | None = None
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], [c.split()[0] for c in BLOCKS.split(", ")])
 
         size = 0
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, size=8 << 20):  # larger slices repeat more words
             names += texts.column("doc_id").to_pylist()
             new = [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in encode(texts.column("text").to_pylist())]
             held += new
