@@ -93,7 +93,8 @@ def sarima(y: np.ndarray, horizon: int, season: int = 12) -> tuple[np.ndarray, n
         raise ValueError("need at least 3 points")
     s = season if n >= 2 * season else 0
     d1 = np.diff(y)
-    w = d1[s:] - d1[:-s] if s else d1
+    drift = 0.0 if s else d1.mean()  # seasonal differences have none left
+    w = d1[s:] - d1[:-s] if s else d1 - drift
     if s:
         grid = np.array(list(itertools.product(ARMA_GRID, ARMA_GRID, ARMA_GRID, ARMA_GRID)))
     else:
@@ -117,7 +118,7 @@ def sarima(y: np.ndarray, horizon: int, season: int = 12) -> tuple[np.ndarray, n
     hist = list(y)
     for wt in future_w:
         t = len(hist)
-        val = hist[t - 1] + wt
+        val = hist[t - 1] + wt + drift
         if s:
             val += hist[t - s] - hist[t - s - 1]
         hist.append(val)
@@ -128,6 +129,9 @@ def sarima(y: np.ndarray, horizon: int, season: int = 12) -> tuple[np.ndarray, n
     return forecast, fitted
 
 
+YEARLY_ORDER = 10
+
+
 def _design(t: np.ndarray, changepoints: np.ndarray, periods: list[tuple[float, int]]) -> np.ndarray:
     cols = [np.ones_like(t), t]
     cols += [np.maximum(t - c, 0.0) for c in changepoints]
@@ -138,9 +142,12 @@ def _design(t: np.ndarray, changepoints: np.ndarray, periods: list[tuple[float,
     return np.column_stack(cols)
 
 
-def additive(day: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int = 25, ridge: float = 1e-3,
-             yearly_min_span: int = 730) -> tuple[np.ndarray, np.ndarray, float]:
-    """Forecast on real day numbers; returns (forecast, fitted, residual sd)."""
+def additive(day: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int = 25, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray, float]:
+    """Forecast on real day numbers; returns (forecast, fitted, residual sd).
+
+    The yearly terms are fitted at every length of history. The less of a year it covers, the
+    more they shrink, as a short history cannot tell them from its trend.
+    """
     n = len(y)
     if n < 2:
         raise ValueError("need at least 2 points")
@@ -149,13 +156,12 @@ def additive(day: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int =
     t = (day - t0) / span
     k = min(n_changepoints, max(n - 2, 0))
     cps = np.quantile(t[: max(int(0.8 * n), 1)], np.linspace(0, 1, k + 2)[1:-1]) if k else np.array([])
-    periods = [(7.0 / span, 3)]
-    if day[-1] - t0 >= yearly_min_span:
-        periods.append((365.25 / span, 10))
+    periods = [(7.0 / span, 3), (365.25 / span, YEARLY_ORDER)]
     X = _design(t, cps, periods)
     scale = max(np.abs(y).max(), 1.0)
     penalty = np.full(X.shape[1], ridge * n)
     penalty[:2] = 0.0
+    penalty[-2 * YEARLY_ORDER:] *= max(365.25 / span, 1.0) ** 6
     beta = np.linalg.solve(X.T @ X + np.diag(penalty) + 1e-9 * np.eye(X.shape[1]), X.T @ (y / scale)) * scale
     fitted = X @ beta
     future = (day[-1] + np.arange(1, horizon + 1) - t0) / span

@@ -26,10 +26,19 @@ def test_constant_series_stays_constant(fit):
     assert close(fc, np.full(30, 42.0), 1e-9)
 
 
-def test_sarima_continues_a_line():
-    y = 10 + 2.5 * T
-    fc, _ = models.sarima(y, 30)
-    assert close(fc, 10 + 2.5 * np.arange(120, 150), 0.01)
+@pytest.mark.parametrize("n", [3, 10, 23, 24, 120, 365])
+def test_lines_of_any_length_are_continued(n):
+    future = np.arange(n, n + 30)
+    assert close(models.sarima(10 + 2.5 * np.arange(n), 30)[0], 10 + 2.5 * future, 0.01)
+    assert close(models.additive(np.arange(n, dtype=float), 10 + 2.5 * np.arange(n), 30)[0], 10 + 2.5 * future, 0.01)
+
+
+@pytest.mark.parametrize("n", [365, 730])
+def test_additive_forecasts_a_yearly_wave(n):
+    day = np.arange(n + 30.0)
+    y = 100 + 15 * np.sin(2 * np.pi * day / 365.25) + np.random.default_rng(3).normal(0, 1, n + 30)
+    fc, _, _ = models.additive(day[:n], y[:n], 30)
+    assert np.abs(fc - y[n:]).mean() < 3
 
 
 def test_additive_continues_a_line_and_a_week():
