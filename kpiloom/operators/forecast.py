@@ -23,7 +23,7 @@ EPS = 2.220446049250313e-16
 
 FIT_SCHEMA = (
     "metric_id bigint, model string, step int, period date, value double, lower double, upper double, "
-    "status string, mae double, mse double, rmse double, mape double, n_scored bigint"
+    "status string, mae double, mse double, rmse double, mape double, n_scored bigint, n_points bigint"
 )
 
 
@@ -147,10 +147,10 @@ def _fit_group(pdf: pd.DataFrame, wanted: Sequence[str], horizon: int) -> pd.Dat
             for k in range(horizon):
                 half = 1.96 * resid_sd * np.sqrt(1.0 + (k + 1) / max(len(y), 1))
                 rows.append((metric, name, k + 1, (last + pd.Timedelta(days=k + 1)).date(), float(fc[k]),
-                             float(fc[k] - half), float(fc[k] + half), "ok", mae, mse, rmse, mape, n_scored))
+                             float(fc[k] - half), float(fc[k] + half), "ok", mae, mse, rmse, mape, n_scored, len(y)))
         except Exception as exc:  # a failed fit becomes a status row
-            rows.append((metric, name, None, None, None, None, None, f"failed: {exc}"[:200],
-                         None, None, None, None, None))
+            rows.append((metric, name, None, None, None, None, None, f"failed: {exc}",
+                         None, None, None, None, None, len(y)))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")])
 
 

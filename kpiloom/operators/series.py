@@ -163,3 +163,19 @@ def resample_means(series: DataFrame, keys: Sequence[str], resolution: str, orde
         .select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(step))).alias("_b"))
     )
     return spine.join(means, [*keys, "_b"], "left").select(*keys, bucket_end("_b", unit).alias("period"), "value")
+
+
+def with_missing_months(df: DataFrame, keys: Sequence[str], month: str, step: Column | int = 1) -> DataFrame:
+    """Adds the buckets missing between each key's rows. ``month`` holds the first day of a
+    bucket of ``step`` months, once per key. An added row repeats the one before it, with
+    ``added`` true."""
+    step = F.lit(step) if isinstance(step, int) else step
+    following = F.lead(month).over(Window.partitionBy(*keys).orderBy(month))
+    gap = F.coalesce((F.months_between(following, month) / step).cast("int"), F.lit(1))
+    return (
+        df.withColumn("_gap", gap)
+        .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)))
+        .withColumn(month, F.add_months(month, F.col("_i") * step))
+        .withColumn("added", F.col("_i") > 0)
+        .drop("_gap", "_i")
+    )

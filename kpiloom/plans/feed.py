@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import changes
 from ..functions.names import display_name
 from ..operators.evaluate import evaluate_metrics
+from ..session import scratch_path
 from ..sources import sinks
 from ..tables import load
 from . import metrics as M
 from .calendar import clean_period, dedupe_requests, due_windows, period_label
-from .narrative import business_category
+from .narrative import business_category, chart_choice, traits, with_questions
 
 MOVE_THRESHOLD = 10.0
 
@@ -63,12 +64,13 @@ def feed_articles(spark: SparkSession, base: str, today: dt.date = M.AS_OF) -> D
         F.max(F.when(F.col("window") == "previous", F.col("value"))).alias("_p"),
     )
     grid = windows.select("request_id", "organization_id").join(
-        metrics.select("organization_id", "metric_id", "metric"), "organization_id"
+        metrics.select("organization_id", "source_id", "metric_id", "metric"), "organization_id"
     )
     per_metric = grid.join(pivot, ["request_id", "metric_id"], "left")
     summed = per_metric.groupBy("request_id", "metric").agg(
         F.sum(F.coalesce("_c", F.lit(0.0))).alias("current_value"),
         F.sum(F.coalesce("_p", F.lit(0.0))).alias("previous_value"),
+        F.array_sort(F.collect_set("source_id")).alias("sources"),
     ).withColumn("change_pct", changes.zero_base("current_value", "previous_value"))
     moves = summed.where(F.abs("change_pct") > MOVE_THRESHOLD)
     with_moves = windows.join(moves, "request_id", "left")
@@ -89,33 +91,47 @@ def feed_articles(spark: SparkSession, base: str, today: dt.date = M.AS_OF) -> D
         "request_id", "organization_id", "period", "metric", "current_value", "previous_value", "change_pct",
         context.alias("context"), article_id.alias("article_id"), title.alias("title"), content.alias("content"),
         F.when(F.col("metric").isNull(), F.lit("General")).otherwise(business_category(F.col("metric"))).alias("category"),
-        "target_date",
+        "target_date", "sources",
     )
 
 
-def publish_feed(spark: SparkSession, base: str, store_path: str, out_path: str, today: dt.date = M.AS_OF) -> DataFrame:
-    """Upsert the feed's articles (first per title and category within a request)
-    into the article store at ``store_path``, writing the new store to ``out_path``.
-    Article ids are stable, so a rerun replaces rather than duplicates."""
-    from pyspark.sql import Window
-
-    feed = feed_articles(spark, base, today)
+def store_rows(feed: DataFrame) -> DataFrame:
+    """Feed articles as rows of the article store: the first per request, title and
+    category, with chart data and follow-up questions."""
     w = Window.partitionBy("request_id", "title", "category").orderBy(F.col("metric").asc_nulls_last())
     first = feed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    graph = F.when(F.col("metric").isNotNull(), F.to_json(F.create_map(F.col("metric"), F.struct(
+    figures = F.struct(
         F.col("current_value").alias("current"), F.col("previous_value").alias("previous"),
         (F.col("current_value") - F.col("previous_value")).alias("change"),
-        F.round("change_pct", 2).alias("change_percentage"),
-    )))).otherwise(F.lit("{}"))
-    incoming = first.select(
+        F.round("change_pct", 2).alias("change_percentage"), F.col("chart_type").alias("visualization"),
+    )
+    graph = F.when(F.col("metric").isNull(), F.lit("{}")).otherwise(
+        F.to_json(F.create_map(F.coalesce("metric", F.lit("")), figures)))
+    rows = chart_choice(traits(first)).select(
         "article_id", "organization_id", F.col("target_date").alias("date"), "title", "content", "category", "context",
         F.col("period").alias("time_period"), graph.alias("graph_data"),
         F.lit(None).cast("array<string>").alias("suggested_questions"),
     )
-    stored = spark.read.schema(load(spark, base, "articles").schema).parquet(store_path)
-    return sinks.write_snapshot(spark, sinks.upsert(stored, incoming, ["article_id"]), out_path)
+    return with_questions(rows).withColumn("suggested_questions", F.col("questions")).select(*rows.columns)
+
+
+def publish(spark: SparkSession, feed: DataFrame, stored: DataFrame, out: str) -> DataFrame:
+    """Upsert the feed's articles into ``stored`` and write the new article store to
+    ``<out>/articles``, and each article's metric and sources to ``<out>/article_links``.
+    Article ids are stable, so publishing again replaces rather than duplicates."""
+    incoming = store_rows(feed)
+    links = feed.join(incoming.select("article_id"), "article_id", "left_semi").where("metric IS NOT NULL")
+    sinks.write_snapshot(spark, links.select("article_id", "metric", F.explode("sources").alias("source_id")),
+                         f"{out}/article_links")
+    return sinks.write_snapshot(spark, sinks.upsert(stored, incoming, ["article_id"]), f"{out}/articles")
+
 
+def narrative_feed(spark: SparkSession, base: str, today: dt.date = M.AS_OF, out: str | None = None) -> DataFrame:
+    """The feed's articles: one per open request and big move, or a placeholder.
 
-def narrative_feed(spark: SparkSession, base: str, today: dt.date = M.AS_OF) -> DataFrame:
-    """The feed's articles: one per open request and big move, or a placeholder."""
-    return feed_articles(spark, base, today).drop("target_date")
+    They are written to ``out`` (a new folder under the shared one unless given) together
+    with the article store that now holds them and their links."""
+    out = out or scratch_path(spark, "news-feed")
+    feed = sinks.write_snapshot(spark, feed_articles(spark, base, today), f"{out}/feed")
+    publish(spark, feed, load(spark, base, "articles"), out)
+    return feed.drop("target_date", "sources")

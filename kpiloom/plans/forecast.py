@@ -83,27 +83,34 @@ def failed_metrics(fits: DataFrame) -> DataFrame:
     return per.where(F.col("_ok") == 0).drop("_ok")
 
 
-def auto_fits(spark: SparkSession, base: str) -> DataFrame:
+def auto_fits(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """(chart-worthy metrics, fits of the model chosen for each one that has a history)."""
     metrics, facts = M.usable(spark, base)
     charted = metrics.where(F.col("visualization_type").isin(*CHART_TYPES))
     hist = M.history_of(charted, facts)
     choice = FC.model_choice(hist).select("metric_id", "model")
-    return FC.fit_models(hist.join(choice, "metric_id"), ["auto"], HORIZON)
+    return charted, FC.fit_models(hist.join(choice, "metric_id"), ["auto"], HORIZON)
 
 
 def forecast_auto(spark: SparkSession, base: str) -> DataFrame:
     """30-day forecast of every chart-worthy metric with its chosen model and spread bounds."""
-    ok = auto_fits(spark, base).where("status = 'ok'").select("metric_id", "model", "step", "period", "value")
+    ok = auto_fits(spark, base)[1].where("status = 'ok'").select("metric_id", "model", "step", "period", "value")
     return FC.spread_bounds(ok).select("metric_id", "model", "step", "period", "value", "lower", "upper")
 
 
 def forecast_quality(spark: SparkSession, base: str) -> DataFrame:
-    """In-sample errors, quality and status of each automatic forecast."""
-    f = auto_fits(spark, base)
-    return f.groupBy("metric_id", "model").agg(
-        F.first("status").alias("status"), F.first("mae").alias("mae"), F.first("mse").alias("mse"),
-        F.first("rmse").alias("rmse"), F.first("mape").alias("mape"),
-    ).withColumn("quality", FC.quality(F.col("mape")))
+    """In-sample errors and quality grade of each automatic forecast. Metrics without a
+    history or whose fit failed have status ``failed`` and no errors."""
+    charted, fits = auto_fits(spark, base)
+    per_metric = fits.groupBy("metric_id", "model").agg(
+        *[F.first(c).alias(c) for c in ("status", "n_points", "n_scored", "mae", "mse", "rmse", "mape")]
+    )
+    ok = F.coalesce(F.col("status") == "ok", F.lit(False))
+    return charted.select("metric_id").join(per_metric, "metric_id", "left").select(
+        "metric_id", "model", F.when(ok, "ok").otherwise("failed").alias("status"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_points", "n_scored")],
+        "mae", "mse", "rmse", "mape", F.when(ok, FC.quality(F.col("mape"))).alias("quality"),
+    )
 
 
 def forecastable_metrics(spark: SparkSession, base: str, as_of: dt.date = M.AS_OF) -> DataFrame:

@@ -253,15 +253,21 @@ def generated_questions(articles: DataFrame) -> DataFrame:
     )
 
 
-def suggest_questions(spark: SparkSession, base: str) -> DataFrame:
-    """Follow-up questions per stored article: stored ones, else generated, else general."""
-    g = generated_questions(load(spark, base, "articles"))
-    stored = F.coalesce(F.size("suggested_questions"), F.lit(0)) > 0
+def with_questions(articles: DataFrame) -> DataFrame:
+    """Articles with their ``questions``: stored ones, else generated, else general.
+    ``has_stored`` tells the first case."""
     general = F.array(*[F.lit(q) for q in GENERAL_QUESTIONS])
-    questions = F.when(stored, F.col("suggested_questions")).when(F.size("_generated") > 0, F.col("_generated")).otherwise(general)
-    return g.select(
-        "article_id", F.when(stored, "stored").otherwise("generated").alias("origin"),
-        F.size(questions).cast("int").alias("n"), questions.alias("questions"),
+    g = generated_questions(articles).withColumn("has_stored", F.coalesce(F.size("suggested_questions"), F.lit(0)) > 0)
+    questions = F.when(F.col("has_stored"), F.col("suggested_questions")).when(
+        F.size("_generated") > 0, F.col("_generated")).otherwise(general)
+    return g.withColumn("questions", questions).drop("_generated")
+
+
+def suggest_questions(spark: SparkSession, base: str) -> DataFrame:
+    """Follow-up questions per stored article."""
+    return with_questions(load(spark, base, "articles")).select(
+        "article_id", F.when(F.col("has_stored"), "stored").otherwise("generated").alias("origin"),
+        F.size("questions").cast("int").alias("n"), "questions",
     )
 
 

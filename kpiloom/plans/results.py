@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import normalize_metric_name
-from ..functions.values import iso_date_prefix, number_or_zero
+from ..functions.values import iso_date_prefix, number_or_zero, plain_number
+from ..operators.series import with_missing_months
 from ..rules import SYNONYMS, first_match
 from ..tables import load
 
@@ -43,6 +44,32 @@ def latest_metric_results(spark: SparkSession, base: str) -> DataFrame:
     return latest_results(load(spark, base, "metric_results"))
 
 
+def monthly_results(results: DataFrame) -> DataFrame:
+    """One value per source, segment, metric and month, from each series' first month to its
+    last. The newest fetch counts (ties: a readable value, then the greatest). Months that
+    are missing or whose newest value cannot be read are NULL, never 0."""
+    series = ["source_id", "segment", "metric"]
+    newest = (
+        results.select(
+            "source_id", "segment", normalize_metric_name("metric_name").alias("metric"),
+            F.trunc(iso_date_prefix("period"), "month").alias("month"), plain_number("value").alias("value"), "fetched_at",
+        )
+        .where(F.col("month").isNotNull())
+        .groupBy(*series, "month")
+        .agg(F.max(F.struct("fetched_at", "value")).alias("_last"), F.count("*").alias("n_fetches"))
+    )
+    seen = ~F.col("added")
+    return with_missing_months(newest, series, "month").select(
+        *series, "month", F.when(seen, F.col("_last.value")).alias("value"),
+        F.when(seen, F.col("n_fetches")).otherwise(0).cast("bigint").alias("n_fetches"),
+    )
+
+
+def metric_results_series(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly series of every remote metric with its gaps shown, for merges and forecasts."""
+    return monthly_results(load(spark, base, "metric_results"))
+
+
 RATE_WORDS_SYNONYMS = ("average", "rate", "ratio", "satisfaction", "score")
 
 
