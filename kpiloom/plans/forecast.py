@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators import forecast as FC
 from ..operators.catalog import validated_catalog
+from ..session import scratch_path
+from ..sources import sinks
 from ..tables import load
 from . import metrics as M
 
@@ -70,9 +72,13 @@ def ensemble(fits: DataFrame) -> DataFrame:
     )
 
 
-def forecast_ensemble(spark: SparkSession, base: str) -> DataFrame:
-    """Per-step mean of the models that fitted each metric."""
-    return ensemble(_fits(spark, base, FC.MODELS))
+def forecast_ensemble(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per-step mean of the models that fitted each metric. Metrics that no model could
+    fit are written to ``failed`` with the messages."""
+    out = out or scratch_path(spark, "forecast_ensemble")
+    fits = sinks.write_snapshot(spark, _fits(spark, base, FC.MODELS), f"{out}/fits")
+    sinks.write_snapshot(spark, failed_metrics(fits), f"{out}/failed")
+    return ensemble(fits)
 
 
 def failed_metrics(fits: DataFrame) -> DataFrame:
@@ -92,16 +98,9 @@ def auto_fits(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return charted, FC.fit_models(hist.join(choice, "metric_id"), ["auto"], HORIZON)
 
 
-def forecast_auto(spark: SparkSession, base: str) -> DataFrame:
-    """30-day forecast of every chart-worthy metric with its chosen model and spread bounds."""
-    ok = auto_fits(spark, base)[1].where("status = 'ok'").select("metric_id", "model", "step", "period", "value")
-    return FC.spread_bounds(ok).select("metric_id", "model", "step", "period", "value", "lower", "upper")
-
-
-def forecast_quality(spark: SparkSession, base: str) -> DataFrame:
-    """In-sample errors and quality grade of each automatic forecast. Metrics without a
-    history or whose fit failed have status ``failed`` and no errors."""
-    charted, fits = auto_fits(spark, base)
+def graded(charted: DataFrame, fits: DataFrame) -> DataFrame:
+    """Errors, grade and status of each charted metric's fit. Metrics without a history or
+    whose fit failed have status ``failed`` and no errors."""
     per_metric = fits.groupBy("metric_id", "model").agg(
         *[F.first(c).alias(c) for c in ("status", "n_points", "n_scored", "mae", "mse", "rmse", "mape")]
     )
@@ -113,6 +112,22 @@ def forecast_quality(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def forecast_auto(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """30-day forecast of every chart-worthy metric with its chosen model and spread bounds.
+    Errors, grade and status per metric are written to ``quality``, beside the fits."""
+    out = out or scratch_path(spark, "forecast")
+    charted, fits = auto_fits(spark, base)
+    fits = sinks.write_snapshot(spark, fits, f"{out}/fits")
+    sinks.write_snapshot(spark, graded(charted, fits), f"{out}/quality")
+    ok = fits.where("status = 'ok'").select("metric_id", "model", "step", "period", "value")
+    return FC.spread_bounds(ok).select("metric_id", "model", "step", "period", "value", "lower", "upper")
+
+
+def forecast_quality(spark: SparkSession, base: str) -> DataFrame:
+    """In-sample errors and quality grade of each automatic forecast."""
+    return graded(*auto_fits(spark, base))
+
+
 def forecastable_metrics(spark: SparkSession, base: str, as_of: dt.date = M.AS_OF) -> DataFrame:
     """Active chart metrics with an aggregate calculation and at least 30 daily points,
     with an adjusted confidence score."""

@@ -20,18 +20,31 @@ def _fact_order(df: DataFrame, spark: SparkSession, base: str) -> DataFrame:
     return df.select(*load(spark, base, "daily_facts").columns)
 
 
-def ingest_daily_facts(spark: SparkSession, base: str) -> DataFrame:
+def ingest_daily_facts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean fact table: rows with a missing key part quarantined, departments
-    trimmed, latest version of every natural key."""
-    return facts_src.clean_facts(load(spark, base, "daily_facts"))
+    trimmed, latest version of every natural key.
+
+    Writes the table by date, the quarantined rows with their reason beside it, and a
+    ``report`` of the rows read, kept, replaced and quarantined."""
+    out = out or scratch_path(spark, "daily_facts_ingest")
+    raw = load(spark, base, "daily_facts")
+    r = facts_src.write_clean_table(spark, raw, f"{out}/daily_facts")
+    counts = spark.createDataFrame([(r.read, r.kept, r.replaced, r.quarantined)],
+                                   "n_read bigint, n_kept bigint, n_replaced bigint, n_quarantined bigint")
+    sinks.write_snapshot(spark, counts, f"{out}/report")
+    return spark.read.schema(raw.schema).parquet(r.table_path).select(*raw.columns)
 
 
-def upsert_daily_facts(spark: SparkSession, base: str, split_at: str = "2024-07-01 00:00:00") -> DataFrame:
+def upsert_daily_facts(spark: SparkSession, base: str, split_at: str = "2024-07-01 00:00:00", out: str | None = None) -> DataFrame:
     """Clean table built from the loads before ``split_at``, then the later loads
-    merged into a new snapshot; the result equals one ingest over all rows."""
+    merged into a new snapshot; the result equals one ingest over all rows. A
+    ``report`` beside it holds the rows inserted and replaced by the merge."""
+    out = out or scratch_path(spark, "daily_facts_upsert")
     raw = load(spark, base, "daily_facts")
     first = facts_src.write_clean_table(spark, raw.where(F.col("loaded_at") < _ts(split_at)))
-    merged = facts_src.merge_into(spark, first.table_path, raw.where(F.col("loaded_at") >= _ts(split_at)))
+    merged = facts_src.merge_into(spark, first.table_path, raw.where(F.col("loaded_at") >= _ts(split_at)), f"{out}/daily_facts")
+    counts = spark.createDataFrame([(merged.inserted, merged.replaced)], "n_inserted bigint, n_replaced bigint")
+    sinks.write_snapshot(spark, counts, f"{out}/report")
     return _fact_order(spark.read.parquet(merged.table_path), spark, base)
 
 
@@ -44,34 +57,28 @@ def append_rows(spark: SparkSession, base: str, split_at: str = "2024-12-01 00:0
     return _fact_order(spark.read.parquet(path), spark, base)
 
 
-def delete_where(spark: SparkSession, base: str) -> DataFrame:
-    """Fact rows without negative revenue (unknown revenue kept), as a new snapshot."""
-    raw = load(spark, base, "daily_facts")
-    kept = sinks.delete_where(raw, F.col("revenue") < 0)
-    return _fact_order(sinks.write_snapshot(spark, kept, scratch_path(spark, "daily_facts_deleted")), spark, base)
-
-
-def deleted_count(spark: SparkSession, base: str) -> int:
+def delete_where(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Fact rows without negative revenue (unknown revenue kept), as a new snapshot
+    with a ``report`` of the number of rows removed."""
+    out = out or scratch_path(spark, "daily_facts_deleted")
     raw = load(spark, base, "daily_facts")
-    return raw.where(F.coalesce(F.col("revenue") < 0, F.lit(False))).count()
+    refund = F.col("revenue") < 0
+    kept = sinks.write_snapshot(spark, sinks.delete_where(raw, refund), f"{out}/daily_facts")
+    sinks.write_snapshot(spark, raw.agg(F.count_if(refund).alias("n_removed")), f"{out}/report")
+    return _fact_order(kept, spark, base)
 
 
-def update_where(spark: SparkSession, base: str, threshold: float = 0.6) -> DataFrame:
+def update_where(spark: SparkSession, base: str, threshold: float = 0.6, out: str | None = None) -> DataFrame:
     """Catalog metrics with confidence below ``threshold`` deactivated, as a new
-    snapshot, with the per-row match flag."""
+    snapshot, with the per-row match flag. A ``report`` counts the matched rows and
+    those modified, which were active before."""
+    out = out or scratch_path(spark, "metric_catalog_updated")
     catalog = load(spark, base, "metric_catalog")
-    updated = sinks.update_where(
-        catalog.withColumn("_was_active", F.col("is_active")),
-        F.col("confidence_score") < threshold, {"is_active": F.lit(False)},
-    )
-    stored = sinks.write_snapshot(spark, updated, scratch_path(spark, "metric_catalog_updated"))
-    return stored.select("metric_id", "confidence_score", "is_active", "matched")
-
-
-def update_counts(updated: DataFrame) -> DataFrame:
-    """Matched and modified rows of an update (matched but already inactive is not modified)."""
-    return updated.agg(F.count_if("matched").alias("matched"),
-                       F.count_if(F.col("matched") & F.col("_was_active")).alias("modified"))
+    low = F.col("confidence_score") < threshold
+    updated = sinks.write_snapshot(spark, sinks.update_where(catalog, low, {"is_active": F.lit(False)}), f"{out}/metric_catalog")
+    counts = catalog.agg(F.count_if(low).alias("n_matched"), F.count_if(low & F.col("is_active")).alias("n_modified"))
+    sinks.write_snapshot(spark, counts, f"{out}/report")
+    return updated.select("metric_id", "confidence_score", "is_active", "matched")
 
 
 def upsert_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -87,9 +94,13 @@ def upsert_rows(spark: SparkSession, base: str) -> DataFrame:
     return out.select("article_id", "organization_id", "date", "title", "time_period")
 
 
-def ingest_employee_docs(spark: SparkSession, base: str) -> DataFrame:
-    """Typed employee rows, one per document with a usable joining date."""
-    return documents.ingest_employees(load(spark, base, "employee_docs"))
+def ingest_employee_docs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Typed employee rows, one per document with a usable joining date, written as a
+    table with the documents left out and why in ``quarantine`` beside it."""
+    out = out or scratch_path(spark, "employees")
+    docs = load(spark, base, "employee_docs")
+    sinks.write_snapshot(spark, documents.quarantined_employees(docs), f"{out}/quarantine")
+    return sinks.write_snapshot(spark, documents.ingest_employees(docs), f"{out}/employees")
 
 
 def document_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -107,9 +118,11 @@ def header_grid_scan(spark: SparkSession, base: str) -> DataFrame:
     return sheets.header_cells(load(spark, base, "sheet_rows"))
 
 
-def ingest_sheet_exports(spark: SparkSession, base: str) -> DataFrame:
-    """Typed spreadsheet rows by header position."""
-    return sheets.typed_rows(load(spark, base, "sheet_rows")).drop("width_flag")
+def ingest_sheet_exports(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Typed spreadsheet rows by header position. The written table also flags rows
+    shorter or longer than their header (``width_flag``)."""
+    out = out or scratch_path(spark, "sheet_exports")
+    return sinks.write_snapshot(spark, sheets.typed_rows(load(spark, base, "sheet_rows")), f"{out}/rows").drop("width_flag")
 
 
 def sheet_kpi_series(spark: SparkSession, base: str) -> DataFrame:

@@ -23,6 +23,8 @@ from ..operators.compare import (
     window_values,
 )
 from ..operators.evaluate import evaluate_metrics
+from ..session import scratch_path
+from ..sources import sinks
 from ..tables import load
 
 AS_OF = dt.date(2024, 12, 31)
@@ -43,16 +45,20 @@ def _metric_keys(metrics: DataFrame, *extra: str) -> DataFrame:
     return metrics.select("source_id", "metric_id", "metric", "expression", *extra)
 
 
-def validate_metrics(spark: SparkSession, base: str) -> DataFrame:
+def validate_metrics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Every catalog calculation of fact-fed sources, accepted or not, with its
-    value over the source's whole fact table."""
+    value over the source's whole fact table. Sources left without an accepted metric
+    are written to ``errors``, beside the verdicts."""
+    out = out or scratch_path(spark, "metric_checks")
     catalog, sources, facts = _inputs(spark, base)
     checked = validated_catalog(catalog, sources, facts, trial=True)
     values = evaluate_metrics(facts, checked.where("accepted").select("source_id", "metric_id", "expression"))
-    return checked.join(values.select("metric_id", "value"), "metric_id", "left").select(
+    verdicts = sinks.write_snapshot(spark, checked.join(values.select("metric_id", "value"), "metric_id", "left").select(
         "metric_id", "connection_id", F.coalesce("accepted", F.lit(False)).alias("accepted"),
         "final_calculation", "value",
-    )
+    ), f"{out}/verdicts")
+    sinks.write_snapshot(spark, sources_without_accepted_metrics(verdicts), f"{out}/errors")
+    return verdicts
 
 
 def sources_without_accepted_metrics(validated: DataFrame) -> DataFrame:

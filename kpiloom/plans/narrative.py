@@ -13,6 +13,8 @@ from ..functions.formatting import display_value, fixed, plain_decimals
 from ..functions.names import display_name, normalize_metric_name
 from ..rules import (BUSINESS_CATEGORIES, GENERAL_QUESTIONS, NAME_TRAITS, SIMPLE_CHART_NAMES, contains_any,
                      first_match, token_flag)
+from ..session import scratch_path
+from ..sources import sinks
 from ..tables import load
 from . import metrics as M
 
@@ -114,8 +116,11 @@ def business_category(name: Column) -> Column:
     return first_match(F.lower(name), BUSINESS_CATEGORIES, default="Other")
 
 
-def metric_category(spark: SparkSession, base: str) -> DataFrame:
-    """Business category of every catalog metric by the first matching name rule."""
+def metric_category(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Business category of every catalog metric by the first matching name rule. The
+    metric names per category and organisation are written to ``names``."""
+    out = out or scratch_path(spark, "metric_categories")
+    sinks.write_snapshot(spark, metrics_per_category(spark, base), f"{out}/names")
     return load(spark, base, "metric_catalog").select(
         "metric_id", business_category(F.col("name")).alias("business_category")
     )
@@ -271,9 +276,10 @@ def suggest_questions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def aligned_with_charts(spark: SparkSession, base: str) -> DataFrame:
-    """Current-against-previous month pairs with the chart specification of each."""
+def align_periods(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Current-against-previous month pairs. The written table also holds the chart
+    specification of each pair's metric."""
+    out = out or scratch_path(spark, "aligned_periods")
     pairs = M.align_periods(spark, base)
-    spec = chart_choice(traits(pairs))
-    return spec.select("metric_id", "metric", "current_value", "previous_value", "change", "change_pct",
-                       "chart_type", "stack_type", "show_points", "show_labels", "axis_label", "format_type")
+    charted = pairs.join(chart_spec(spark, base), "metric_id", "left")
+    return sinks.write_snapshot(spark, charted, f"{out}/pairs").select(*pairs.columns)
