@@ -38,8 +38,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Pieces of documents with their places in token sequences."""
-    return packing.packed_documents(spark, docs)
+    """Pieces of documents with their token ids and their places in token sequences."""
+    return packing.packed_documents(spark, docs, with_ids=True)
 
 
 STAGES = [
