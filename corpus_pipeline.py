@@ -16,8 +16,14 @@ from kpiloom.tables import load
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents whose language can be told: those with letters."""
+    """Documents whose language can be told: those with letters.
+
+    If no document is labelled with its language, none is learned, and only texts that are NULL
+    or hold no letter go.
+    """
     model = language.train(spark, docs)
+    if not model.languages:
+        return docs.where(language.has_letters("text"))
     return language.predict(spark, docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

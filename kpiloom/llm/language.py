@@ -63,6 +63,11 @@ def words_in(text: str) -> list[str]:
     return out
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text column has words as ``words_in`` finds them; false for NULL."""
+    return F.coalesce(F.col(text).rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 class _PieceIndex:
     """Vocabulary pieces by length and hash, to find those of many words at once."""
 

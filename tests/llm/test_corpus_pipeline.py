@@ -7,6 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from kpiloom.llm import language
 from kpiloom.llm.encoding import vocabulary_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,3 +34,11 @@ def test_result_holds_the_training_sequences(spark, tmp_path):
     place = {s: i for i, s in enumerate(pieces.sequence_id.unique())}
     for p in pieces.itertuples():
         assert sequences[place[p.sequence_id]][p.offset : p.offset + p.length].tolist() == whole[p.doc_id][p.start : p.start + p.length]
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = [None, "", "12 !", "_ 3", "word", "é1", "语言", "x²", "²", "\n\nb"]
+    docs = spark.createDataFrame([(i, t, None, "web", 0) for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(texts) if language.words_in(t or "")} >= {4, 5, 6, 7, 9}
