@@ -1,9 +1,10 @@
 """Near-duplicate vectors by the order of their nearest reference points.
 
-A sample of vectors serves as pivots. Each vector is described by its ``NEAREST`` nearest
+A sample of vectors, none of them close to another, serves as pivots. Each vector is described by its ``NEAREST`` nearest
 pivots, and is listed under each of them. Vectors pointing almost the same way see the same
 pivots near them: a pair is retrieved if it meets in a pivot's list and the two descriptions
-share at least ``SHARED`` pivots, and then its cosine decides, in double precision.
+share at least ``SHARED`` pivots, and then its cosine decides, in double precision. Were the
+pivots as dense as the vectors, members of a large group would each see other pivots of it.
 
 Equal vectors are one from the start and count with their number. A pair that meets in several
 lists counts in that of its first shared pivot. Tasks hand on numbers of links and one link per
@@ -29,6 +30,7 @@ from kpiloom.tables import load
 NEAREST = 12
 SHARED = 2
 PIVOTS = (64, 2048)  # at least and at most; between them twice the root of the number of vectors
+SPARE = 4  # vectors drawn for each pivot wanted, as those close to another are passed over
 BLOCK = 1_000  # vectors of a list compared at once with as many others
 
 DESCRIBED = "vec_id long, label long, size long, n long, unit array<double>, near array<int>"
@@ -52,6 +54,23 @@ def _units(column: pa.Array, width: int) -> np.ndarray:
     return out / np.maximum(np.sqrt((out * out).sum(1, keepdims=True)), 1e-300)
 
 
+def _apart(units: np.ndarray, most: int, least: float) -> np.ndarray:
+    """The first ``most`` unit vectors that keep their distance from those before them.
+
+    That is twice the angle of a link, or one such angle where all vectors lie so close together
+    that too few would be left to tell them apart.
+    """
+    for cosine in (2 * least**2 - 1, least):
+        kept, n = np.empty((most, units.shape[1])), 0
+        for unit in units:
+            if n < most and (kept[:n] @ unit < cosine).all():
+                kept[n] = unit
+                n += 1
+        if n >= PIVOTS[0]:
+            break
+    return kept[:n]
+
+
 def _describe(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
     width = pivots.shape[1]
     count = min(NEAREST, len(pivots))
@@ -130,10 +149,10 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.93
     distinct = stored(spark, good.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n"), F.any_value("v").alias("v")).withColumn("size", F.size("v").cast("long")), "distinct")
     count, width = distinct.agg(F.count("*"), F.max("size")).first()
     wanted = min(PIVOTS[1], max(PIVOTS[0], 2 * int(count**0.5)))
-    sample = distinct.orderBy(F.xxhash64("key_a", F.lit("pivot")), "vec_id").select("v").limit(wanted).toArrow()
+    sample = distinct.orderBy(F.xxhash64("key_a", F.lit("pivot")), "vec_id").select("v").limit(SPARE * wanted).toArrow()
     found = "vec_id long, links long, reached long"
     if count:
-        pivots = _units(sample.column("v").combine_chunks(), width)
+        pivots = _apart(_units(sample.column("v").combine_chunks(), width), wanted, least)
         described = stored(spark, _describe(distinct.select("vec_id", "label", "size", "n", "v"), pivots), "described")
         listed = described.withColumn("pivot", F.explode("near")).withColumn("pivot", F.col("pivot").cast("long"))
         place = ["label", "size", "pivot"]

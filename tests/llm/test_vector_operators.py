@@ -43,6 +43,18 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert near_vectors.similar_vectors(spark, df.limit(0)).count() == 0
 
 
+def test_links_within_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(9_000, 32))
+    vectors[:3_000] = rng.normal(size=32) + vectors[:3_000] * 0.2  # a third of all, around one centre
+    vectors = vectors.astype("float32")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum() - len(unit)
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
+    found = sum(r.n_links for r in near_vectors.similar_vectors(spark, df).collect())
+    assert 0.99 * want <= found <= want
+
+
 def test_top_inner_products_equal_all_scores(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CHUNK", 150)
     rng = np.random.default_rng(5)
