@@ -21,6 +21,11 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df``, stored with a number of its own for every row in ``_row``."""
+    return stored(spark, df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def block_pairs(id_: str, blocks: Column) -> Column:
     """Numbers of the pairs of blocks that a row takes part in, for groups too large for a task.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiloom.llm.links import stored
+from kpiloom.llm.links import numbered, stored
 from kpiloom.tables import load
 
 WEIGHTS = (5, 2, 1)  # repeated over the sources in order of name
@@ -76,8 +76,12 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGH
     has no words, or does not fit the budget. A NULL source is a source of its own, last in
     order. Repeated rows are queued each on their own. Ties are broken by id, so reruns agree.
     """
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
-    rows = stored(spark, rows.withColumn("item", F.monotonically_increasing_id()), "sizes")
+    return _mix(spark, docs, F.monotonically_increasing_id(), weights, share, most)
+
+
+def _mix(spark: SparkSession, docs: DataFrame, item: Column, weights: tuple[float, ...], share: float, most: int) -> DataFrame:
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"), item.alias("item"))
+    rows = stored(spark, rows, "sizes")
     sources = stored(spark, targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "targets")
     slices = max(64, rows.count() // SLICE)
     shuffled = F.xxhash64("doc_id", "text_hash", F.lit("queue"))
@@ -99,14 +103,11 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGH
 
 
 def mixed(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as it is taken.
-
-    Rows without doc_id do not enter it; rows that repeat a doc_id all occur as often as the one
-    taken most.
-    """
-    taken = mix(spark, docs, weights, share, most).where("copies > 0")
-    times = taken.groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").alias("_copies"))
-    return docs.join(times, F.col("doc_id") == F.col("_doc")).select(
+    """The mix itself: rows of ``docs``, each as often as it is taken, whether or not its doc_id
+    is set or repeated."""
+    rows = numbered(spark, docs)
+    times = _mix(spark, rows, F.col("_row"), weights, share, most).where("copies > 0").select(F.col("item").alias("_row"), F.col("copies").alias("_copies"))
+    return rows.join(times, "_row").select(
         *docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")).select(*docs.columns)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm.arrow import group_starts, list_array, lists, text_slices, whole_groups
-from kpiloom.llm.links import block_pairs, components, stored
+from kpiloom.llm.links import block_pairs, components, numbered, stored
 from kpiloom.llm.words import mix, runs, words_of
 from kpiloom.tables import load
 
@@ -214,10 +214,17 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = 5, percent: in
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that are similar to one with a smaller doc_id."""
-    groups = similar_groups(spark, docs, n, percent)
-    dropped = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of similar rows of ``docs``, the one with the smallest doc_id.
+
+    Every row is a document of its own, also where rows repeat a doc_id or have none; the latter
+    stay only if no row of their group has one.
+    """
+    rows = numbered(spark, docs)
+    groups = similar_groups(spark, rows.select(F.col("_row").alias("doc_id"), "text"), n, percent)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from kpiloom.llm import language
+from kpiloom.llm import language, mixing, near_documents
 from kpiloom.llm.encoding import vocabulary_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,3 +42,13 @@ def test_unlabelled_documents_with_letters_stay(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(texts) if language.words_in(t or "")} >= {4, 5, 6, 7, 9}
+
+
+def test_rows_with_repeated_or_missing_ids_are_documents_of_their_own(spark):
+    a, b, c, d = made_up_texts()[2:6]
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, c), (3, d), (2, d)]
+    docs = spark.createDataFrame([(i, t, "xx", "web", 0) for i, t in rows], SCHEMA)
+    kept = near_documents.keep_one_of_each(spark, docs)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, a), (1, b), (None, c), (2, d)} and kept.count() == 4
+    words = sum(len(r.text.split()) for r in mixing.mixed(spark, docs).collect())
+    assert words == mixing.mix(spark, docs).agg({"taken": "sum"}).first()[0]
