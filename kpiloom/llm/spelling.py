@@ -36,7 +36,7 @@ GROUP_BLOCK = 30_000  # words of one group from which it is split
 INDEX = 2_000  # words of small groups that share a block
 MATRIX = 4 << 20  # bytes of a bit matrix
 
-_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
 
 def vocabulary(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -50,7 +50,7 @@ def vocabulary(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count:
             return pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
         for part in text_slices(batches):
-            seen.update(find("\n".join(part.column("text").to_pylist()).translate(_LOWER)))
+            seen.update(find("\n".join(part.column("text").to_pylist()).translate(LOWER)))
             if len(seen) > 500_000:
                 yield counted()
                 seen.clear()
