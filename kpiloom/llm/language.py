@@ -32,7 +32,8 @@ from kpiloom.tables import load
 
 TRAINING_ROWS = 400  # labelled texts per language, chosen by a hash of their ids
 PASSES = 2
-LONGEST = 24  # letters; a longer run of letters is scored in stretches of this many
+SHORT = 24  # letters; chances of longer words can be too small for a number and are kept as logarithms
+STRETCH = 20_000  # letters of one word that are looked at together
 UNKNOWN = 1e-7  # probability of a letter that the vocabulary lacks, and least of any piece
 UNDETERMINED = "und"
 
@@ -56,16 +57,19 @@ def vocabulary_pieces(path: str) -> dict[str, int]:
 
 
 def words_in(text: str) -> list[str]:
-    """Marked, lower-cased runs of letters, in stretches of at most LONGEST."""
+    """Marked, lower-cased runs of letters; digits such as ² and ① are none."""
     out = []
     for run in _LETTERS(text.lower()):
-        out += [_START + run[i : i + LONGEST] for i in range(0, len(run), LONGEST)]
+        if run.isalpha():
+            out.append(_START + run)
+        else:
+            out += [_START + part for part in "".join(c if c.isalpha() else " " for c in run).split()]
     return out
 
 
 def has_letters(text: str) -> Column:
     """Whether a text column has words as ``words_in`` finds them; false for NULL."""
-    return F.coalesce(F.col(text).rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
 class _PieceIndex:
@@ -107,46 +111,99 @@ class _Lattice:
         arcs = np.concatenate(arcs, axis=1)
         self.end, self.start, self.word, self.piece = arcs[:, np.argsort(arcs[0] * len(words) + arcs[2])]
 
-    def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Chance of each word's first n characters, for every n and language."""
+    def forward(self, logs: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+        """Log chance of each word's first n characters, for every n and language.
+
+        ``before`` has those of the first characters, where they are known already.
+        """
+        reach = np.full((int(self.length.max(initial=0)) + 1, len(self.length), logs.shape[1]), -np.inf)
+        known = np.zeros((1, *reach.shape[1:])) if before is None else before
+        reach[: len(known)] = known
+        return self._filled(reach, len(known), logs, np.add, np.logaddexp)
+
+    def chances(self, chances: np.ndarray) -> np.ndarray:
+        """Chance of each word, none of which is long."""
         reach = np.zeros((int(self.length.max(initial=0)) + 1, len(self.length), chances.shape[1]))
         reach[0] = 1
+        return self._filled(reach, 1, chances, np.multiply, np.add)[self.length, np.arange(len(self.length))]
+
+    def _filled(self, reach: np.ndarray, start: int, pieces: np.ndarray, both: np.ufunc, either: np.ufunc) -> np.ndarray:
         cuts = np.searchsorted(self.end, np.arange(len(reach) + 1))
-        for j in range(1, len(reach)):
+        for j in range(start, len(reach)):
             arcs = slice(cuts[j], cuts[j + 1])
             word = self.word[arcs]
             if len(word):
                 first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-                reach[j, word[first]] = np.add.reduceat(reach[self.start[arcs], word] * chances[self.piece[arcs]], first, axis=0)
+                reach[j, word[first]] = either.reduceat(both(reach[self.start[arcs], word], pieces[self.piece[arcs]]), first, axis=0)
         return reach
 
-    def backward(self, chances: np.ndarray) -> np.ndarray:
-        """Chance of each word's characters from n on."""
-        rest = np.zeros((int(self.length.max(initial=0)) + 1, len(self.length), chances.shape[1]))
-        rest[self.length, np.arange(len(self.length))] = 1
-        order = np.argsort(self.start, kind="stable")
+    def backward(self, logs: np.ndarray) -> np.ndarray:
+        """Log chance of each word's characters from n on."""
+        rest = np.full((int(self.length.max(initial=0)) + 1, len(self.length), logs.shape[1]), -np.inf)
+        rest[self.length, np.arange(len(self.length))] = 0
+        order = np.lexsort((self.word, self.start))
         cuts = np.searchsorted(self.start[order], np.arange(len(rest) + 1))
         for i in range(len(rest) - 2, -1, -1):
             arcs = order[cuts[i] : cuts[i + 1]]
-            np.add.at(rest[i], self.word[arcs], rest[self.end[arcs], self.word[arcs]] * chances[self.piece[arcs]])
+            word = self.word[arcs]
+            if len(word):
+                first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+                rest[i, word[first]] = np.logaddexp.reduceat(rest[self.end[arcs], word] + logs[self.piece[arcs]], first, axis=0)
         return rest
 
 
+def _batches(words: list[str], letters: int = 100_000) -> Iterator[list[str]]:
+    """Words of similar lengths together, so that arrays per word and letter stay small."""
+    held: list[str] = []
+    for word in sorted(words, key=len):
+        if held and len(word) * (len(held) + 1) > letters:
+            yield held
+            held = []
+        held.append(word)
+    if held:
+        yield held
+
+
+def log_chances(words: list[str], index: _PieceIndex, chances: np.ndarray) -> dict[str, np.ndarray]:
+    """Log probability of each word in every language, summed over all segmentations."""
+    out, logs, longest = {}, np.log(chances), max(index.by_length, default=1)
+    short = [w for w in words if len(w) <= SHORT]
+    for at in range(0, len(short), 5_000):
+        part = short[at : at + 5_000]
+        out |= zip(part, np.log(_Lattice(part, index).chances(chances)))
+    for part in _batches([w for w in words if SHORT < len(w) <= STRETCH]):
+        lattice = _Lattice(part, index)
+        out |= zip(part, lattice.forward(logs)[lattice.length, np.arange(len(part))])
+    for word in (w for w in words if len(w) > STRETCH):
+        # Only as many places as the longest piece has letters can still be the start of a piece.
+        reach, start = np.zeros((1, 1, logs.shape[1])), 0
+        for stop in range(STRETCH, len(word) + STRETCH, STRETCH):
+            reach = _Lattice([word[start:stop]], index).forward(logs, reach)[-longest:]
+            start = min(stop, len(word)) + 1 - len(reach)
+        out[word] = reach[-1, 0]
+    return out
+
+
 def _expected_counts(words: DataFrame, model: Model) -> DataFrame:
     """How often each language uses each piece, over all segmentations of its words."""
     column = {name: i for i, name in enumerate(model.languages)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, index = np.zeros_like(model.chances), _PieceIndex(model.pieces)
+        total, index, logs = np.zeros_like(model.chances), _PieceIndex(model.pieces), np.log(model.chances)
         for batch in batches:
-            for at in range(0, batch.num_rows, 5_000):
-                part = batch.slice(at, 5_000)
-                lattice = _Lattice(part.column("word").to_pylist(), index)
-                before, after = lattice.forward(model.chances), lattice.backward(model.chances)
-                own = np.array([column[x] for x in part.column("lang").to_pylist()], np.int64)[lattice.word]
-                weight = part.column("n").to_numpy()[lattice.word] / after[0, lattice.word, own]
-                share = before[lattice.start, lattice.word, own] * model.chances[lattice.piece, own] * after[lattice.end, lattice.word, own]
-                np.add.at(total, (lattice.piece, own), weight * share)
+            words, used = batch.column("word").to_pylist(), zip(batch.column("lang").to_pylist(), batch.column("n").to_pylist())
+            uses: dict[str, list[tuple[str, int]]] = {}
+            for word, use in zip(words, used):
+                uses.setdefault(word, []).append(use)
+            for part in _batches(list(uses)):
+                lattice = _Lattice(part, index)
+                before, after = lattice.forward(logs), lattice.backward(logs)
+                times = np.zeros((len(part), len(column)))
+                for i, word in enumerate(part):
+                    for lang, n in uses[word]:
+                        times[i, column[lang]] += n
+                share = before[lattice.start, lattice.word] + logs[lattice.piece] + after[lattice.end, lattice.word] - after[0, lattice.word]
+                np.add.at(total, lattice.piece, times[lattice.word] * np.exp(share))
         piece, lang = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(piece), pa.array(total[piece, lang])], ["lang", "piece", "n"])
 
@@ -161,7 +218,7 @@ def train(spark: SparkSession, labelled: DataFrame, pieces_file: str | None = No
     """
     pieces = vocabulary_pieces(pieces_file or vocabulary_file("piece_bpe_32k.model"))
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    sizes = stored(spark, labelled.groupBy("lang").agg(F.count("*").alias("rows")), "languages")  # a small file, which Spark sends to the texts
     place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     sample = labelled.join(sizes, "lang").where(place * F.col("rows") < rows).select("lang", "text")
 
@@ -213,12 +270,9 @@ class _Scorer:
 
     def _learn(self, chunks: list[str]) -> None:
         words = [words_in(c) for c in chunks]
-        distinct = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
-        logs = np.zeros((len(distinct), len(self.model.languages)))
-        todo = list(distinct)
-        for i in range(0, len(todo), 5_000):
-            lattice = _Lattice(todo[i : i + 5_000], self.index)
-            logs[i : i + 5_000] = np.log(lattice.forward(self.model.chances)[lattice.length, np.arange(len(lattice.length))])
+        found = log_chances(list(dict.fromkeys(chain.from_iterable(words))), self.index, self.model.chances)
+        distinct = {w: i for i, w in enumerate(found)}
+        logs = np.array([*found.values()]).reshape(len(found), len(self.model.languages))
         base = len(self.known)
         while base + len(chunks) > len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])

@@ -21,11 +21,6 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df``, stored with a number of its own for every row in ``_row``."""
-    return stored(spark, df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-
-
 def block_pairs(id_: str, blocks: Column) -> Column:
     """Numbers of the pairs of blocks that a row takes part in, for groups too large for a task.
 
@@ -52,7 +47,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     oriented = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now, before = stored(spark, oriented.distinct(), "links"), None
     while True:
-        state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum("b")).first()
+        state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if state == before or not state[0]:
             return now.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
         before = state

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiloom.llm.links import numbered, stored
+from kpiloom.llm.links import stored
 from kpiloom.tables import load
 
 WEIGHTS = (5, 2, 1)  # repeated over the sources in order of name
@@ -68,19 +68,15 @@ def _running(df: DataFrame, keys: list[str], slice_: str, order: list[Column | s
 
 
 def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
-    """``(item, doc_id, size, source_size, target, taken, copies)`` of every row of
-    ``docs(doc_id, text, source, ...)``.
+    """``(item, doc_id, source, text_hash, size, source_size, target, taken, copies)`` of every row
+    of ``docs(doc_id, text, source, ...)``.
 
     ``taken`` is the number of words that the mix takes of a document, ``copies`` how often it
     occurs in the mix: once or twice where taken, and never where the text is NULL or empty,
     has no words, or does not fit the budget. A NULL source is a source of its own, last in
     order. Repeated rows are queued each on their own. Ties are broken by id, so reruns agree.
     """
-    return _mix(spark, docs, F.monotonically_increasing_id(), weights, share, most)
-
-
-def _mix(spark: SparkSession, docs: DataFrame, item: Column, weights: tuple[float, ...], share: float, most: int) -> DataFrame:
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"), item.alias("item"))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("item"))
     rows = stored(spark, rows, "sizes")
     sources = stored(spark, targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "targets")
     slices = max(64, rows.count() // SLICE)
@@ -88,7 +84,7 @@ def _mix(spark: SparkSession, docs: DataFrame, item: Column, weights: tuple[floa
     queue = rows.withColumns({"turn": shuffled, "slice": F.pmod(F.shiftrightunsigned(shuffled, 16), F.lit(slices))})
     placed = _running(queue, ["source"], "slice", ["turn", "item"], "size")
     known = sources.select(F.col("source").alias("_source"), "source_size", "target")
-    placed = stored(spark, placed.join(known, F.col("source").eqNullSafe(F.col("_source"))).select("item", "doc_id", "turn", "size", "before", "source_size", "target"), "queues")
+    placed = stored(spark, placed.join(known, F.col("source").eqNullSafe(F.col("_source"))).select("item", "doc_id", "source", "text_hash", "turn", "size", "before", "source_size", "target"), "queues")
     rounds = F.explode(F.sequence(F.lit(0), F.lit(most - 1))).alias("round")
     finish = (F.col("round") * F.col("source_size") + F.col("before") + F.col("size")) / F.col("target")
     sent = placed.where("size > 0 and target > 0").select("*", rounds).withColumn("finish", finish)
@@ -99,16 +95,23 @@ def _mix(spark: SparkSession, docs: DataFrame, item: Column, weights: tuple[floa
         F.col("before") + F.col("size") <= F.lit(budget))
     copies = chosen.groupBy("item").agg(F.count("*").alias("copies"))
     return placed.join(copies, "item", "left").select(
-        "item", "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"), F.coalesce("copies", F.lit(0)).alias("copies"))
+        "item", "doc_id", "source", "text_hash", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"), F.coalesce("copies", F.lit(0)).alias("copies"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it is taken, whether or not its doc_id
-    is set or repeated."""
-    rows = numbered(spark, docs)
-    times = _mix(spark, rows, F.col("_row"), weights, share, most).where("copies > 0").select(F.col("item").alias("_row"), F.col("copies").alias("_copies"))
-    return rows.join(times, "_row").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")).select(*docs.columns)
+    is set or repeated. Rows equal in id, source and text share what the mix takes of them."""
+    def key(text_hash: Column) -> Column:
+        known = [F.coalesce(c, F.lit(0).cast(docs.schema[c].dataType)).alias(c) for c in ("doc_id", "source")]
+        return F.struct(*known, F.isnull("doc_id").alias("no_id"), F.isnull("source").alias("no_source"), text_hash.alias("text")).alias("_key")
+
+    rows = docs.select("*", key(F.xxhash64("text")))
+    taken = mix(spark, docs, weights, share, most).groupBy(key(F.col("text_hash"))).agg(
+        F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0")
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    times = F.floor(F.col("_copies") / F.col("_rows")) + (nth <= F.col("_copies") % F.col("_rows")).cast("long")
+    return rows.join(taken, "_key").withColumn("_times", times).where("_times > 0").select(
+        *docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))).alias("_copy")).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -24,11 +24,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.llm.arrow import group_starts, list_array, lists, text_slices, whole_groups
-from kpiloom.llm.links import block_pairs, components, numbered, stored
+from kpiloom.llm.links import block_pairs, components, stored
 from kpiloom.llm.words import mix, runs, words_of
 from kpiloom.tables import load
 
@@ -217,14 +217,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
     """Of each group of similar rows of ``docs``, the one with the smallest doc_id.
 
     Every row is a document of its own, also where rows repeat a doc_id or have none; the latter
-    stay only if no row of their group has one.
+    stay only if no row of their group has one. Rows are told apart by a hash of id and text, so
+    that no copy of the texts has to be written; of rows equal in both, one stays.
     """
-    rows = numbered(spark, docs)
-    groups = similar_groups(spark, rows.select(F.col("_row").alias("doc_id"), "text"), n, percent)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text", F.lit("row")))
+    groups = similar_groups(spark, rows.select(F.col("_key").alias("doc_id"), "text"), n, percent)
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").join(rows.select("_key", "doc_id"), "_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._key")
+    same = Window.partitionBy("_key").orderBy("_key")
+    return rows.join(kept, "_key", "left_semi").withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

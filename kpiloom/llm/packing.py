@@ -5,7 +5,7 @@ are then dealt over partitions of bounded size, and each is packed best-fit decr
 bound from dual feasible functions says how few sequences its pieces could possibly take: a
 partition that meets it is certified and stays as it is. The others have gaps. They keep their
 full sequences and exchange the documents in the rest, which are dealt anew and packed again,
-until nothing is gained. Only lengths move between tasks, never texts or ids.
+for a number of rounds or until nothing is gained. Only lengths move between tasks, never texts or ids.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from kpiloom.tables import load
 
 CAPACITY = 2048
 PARTITION = 10_000  # pieces packed together
-ROUNDS = 4
+ROUNDS = 4  # exchanges at most; each costs a pass over the lengths and gains less than the last
 
 PIECES = "item long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -53,11 +53,11 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, end_id: int = 0
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
             if with_ids:
-                columns.append(pa.array(ids_of, pa.list_(pa.int64())))
+                columns.append(pa.array(ids_of, pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(columns, [*(c.split()[0] for c in PIECES.split(", ")), *["ids"] * with_ids])
 
     numbered = docs.select(F.monotonically_increasing_id().alias("item"), "doc_id", "text")
-    return numbered.mapInArrow(run, PIECES + ", ids array<long>" * with_ids)
+    return numbered.mapInArrow(run, PIECES + ", ids array<int>" * with_ids)
 
 
 def least_sequences(lengths: np.ndarray, capacity: int) -> int:
@@ -115,15 +115,16 @@ def _packed(pieces: DataFrame, parts: int, round_: int, capacity: int) -> DataFr
         pack, "item long, piece int, length long, part long, sequence_id long, offset long, open boolean")
 
 
-def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS) -> DataFrame:
     """``(item, piece, sequence_id, offset)`` of every row of ``pieces(item, piece, length)``.
 
     Lengths are 1 to ``capacity``. Offsets fill each sequence from 0 without gaps. Ties in
     length are broken by item and piece, so a rerun packs alike. No pieces give no sequences.
+    Partitions exchange pieces until nothing is gained, but at most ``rounds`` times.
     """
     packed, parts = _pack_round(spark, pieces, 0, capacity)
     done = []
-    for round_ in range(1, ROUNDS + 1):
+    for round_ in range(1, rounds + 1):
         loose = packed.where("open")
         used = loose.agg(F.count_distinct("sequence_id")).first()[0]
         if parts == 1 or used < 2:

@@ -44,6 +44,34 @@ def test_unlabelled_documents_with_letters_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(texts) if language.words_in(t or "")} >= {4, 5, 6, 7, 9}
 
 
+def test_unwanted_languages_go(spark):
+    rng = random.Random(2)
+    letters = {"one": "abcde", "two": "vwxyz"}
+    made_up = lambda lang: " ".join("".join(rng.choice(letters[lang]) for _ in range(5)) for _ in range(20))
+    rows = [(i, made_up(lang), lang, "web", 0) for i, lang in enumerate(["one", "two"] * 30)]
+    rows += [(100, made_up("one"), None, "web", 0), (101, made_up("two"), "one", "web", 0), (102, "² 12", "one", "web", 0), (103, None, "one", "web", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "", languages=("one",)).collect()}
+    assert kept == {*range(0, 60, 2), 100}
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {*range(60), 100, 101}
+
+
+def test_copies_and_passages_leave_once(spark, tmp_path):
+    """A near copy goes as a whole, a shared passage from the later document, and the rest stays."""
+    texts = made_up_texts()
+    passage = texts[0].split()[:80]
+    rows = [texts[5], texts[5] + " more", " ".join(passage + texts[3].split()), " ".join(texts[4].split() + passage), texts[5], None, ""]
+    spark.createDataFrame([(i, t, "xx", "web", 0) for i, t in enumerate(rows)], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: rows[0], 2: rows[2], 3: texts[4].strip()}
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= {0, 2, 3}
+    (tmp_path / "none").mkdir()
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_rows_with_repeated_or_missing_ids_are_documents_of_their_own(spark):
     a, b, c, d = made_up_texts()[2:6]
     rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, c), (3, d), (2, d)]

@@ -1,9 +1,11 @@
 """Corpus operators on small made-up texts, against brute force and the tokenizer library."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -191,8 +193,37 @@ def test_forward_pass_sums_all_segmentations():
     pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁a": 4}
     chances = np.array([[0.1], [0.2], [0.3], [0.15], [0.05], [0.01]])
     lattice = language._Lattice(["▁ab", "▁z"], language._PieceIndex(pieces))
-    assert np.isclose(lattice.forward(chances)[3, 0, 0], 0.1 * 0.2 * 0.3 + 0.1 * 0.15 + 0.05 * 0.3)
-    assert np.isclose(lattice.backward(chances)[0, 1, 0], 0.1 * 0.01)
+    total = 0.1 * 0.2 * 0.3 + 0.1 * 0.15 + 0.05 * 0.3
+    assert np.allclose(lattice.chances(chances)[:, 0], [total, 0.1 * 0.01])
+    assert np.allclose(np.exp(lattice.forward(np.log(chances))[[3, 2], [0, 1], 0]), [total, 0.1 * 0.01])
+    assert np.allclose(np.exp(lattice.backward(np.log(chances))[0, :, 0]), [total, 0.1 * 0.01])
+
+
+@pytest.mark.parametrize("stretch", [20_000, 30, 31])
+def test_long_words_are_scored_as_a_whole(monkeypatch, stretch):
+    monkeypatch.setattr(language, "STRETCH", stretch)
+    pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3, "aba": 4}
+    chances = np.array([[0.1, 0.2], [0.2, 0.1], [0.3, 0.1], [0.15, 0.3], [0.05, 0.2], [1e-7, 1e-7]])
+    words = ["▁" + "ab" * 5, "▁" + "ab" * 20, "▁" + "ab" * 45 + "z" * 60]
+
+    def plain(word):  # exact sums over all segmentations, as fractions of integers
+        reach = [[Fraction(1)] * 2]
+        for j in range(1, len(word) + 1):
+            some = [(i, pieces.get(word[i:j], 5 if i == j - 1 else None)) for i in range(max(0, j - 3), j)]
+            reach.append([sum(reach[i][k] * Fraction(chances[p, k]) for i, p in some if p is not None) for k in (0, 1)])
+        return [math.log(x.numerator) - math.log(x.denominator) for x in reach[-1]]
+
+    found = language.log_chances(words, language._PieceIndex(pieces), chances)
+    for word in words:
+        assert np.allclose(found[word], plain(word))
+
+
+def test_digits_are_no_letters(spark):
+    assert language.words_in("²x ½① a1b Ⅷ\u00aa_") == ["▁x", "▁a", "▁b", "▁\u00aa"]
+    texts = ["²", "½ ①", "x²", "12", None, "語", "_ª"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    has = {r.doc_id for r in docs.where(language.has_letters("text")).collect()}
+    assert has == {i for i, t in enumerate(texts) if any(map(str.isalpha, t or ""))} == {2, 5, 6}
 
 
 def test_digest_of_kept_words(spark, odd):
