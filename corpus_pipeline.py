@@ -7,6 +7,8 @@ it, so a lost executor never sends the work back further than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,21 @@ from kpiloom.llm.links import stored
 from kpiloom.tables import load
 
 
-def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents whose language can be told: those with letters.
+def known_language(
+    spark: SparkSession, docs: DataFrame, base: str, languages: Sequence[str] | None = None, least_score: float = 0.5
+) -> DataFrame:
+    """Documents predicted to be in one of ``languages`` with at least ``least_score``.
 
-    If no document is labelled with its language, none is learned, and only texts that are NULL
-    or hold no letter go.
+    By default every language that occurs in the labels is wanted, so that only texts without
+    letters and texts that no language explains better than the others together go. If no
+    document is labelled with its language, none is learned, and all texts with letters stay.
     """
     model = language.train(spark, docs)
     if not model.languages:
         return docs.where(language.has_letters("text"))
-    return language.predict(spark, docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    found = language.predict(spark, docs.withColumnsRenamed({"lang_pred": "_lang_pred", "score": "_score"}), model)
+    wanted = found.where(F.col("lang_pred").isin(*(languages or model.languages)) & (F.col("score") >= least_score))
+    return wanted.drop("lang_pred", "score").withColumnsRenamed({"_lang_pred": "lang_pred", "_score": "score"}).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
