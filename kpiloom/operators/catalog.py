@@ -3,10 +3,10 @@
 A calculation is an SQL aggregate over a fact table. It is accepted when it is a
 single expression (no statement separator, no FROM, no write keyword, no
 reflection call) that Spark's analyzer resolves against the fact table. An
-accepted expression without an aggregate is wrapped in ``AVG``. Checks run once
-per distinct calculation text. Where a report says which calculations survive, they are
-also tried over the table, all in one job; only when that fails is the set halved to find
-the culprits. Other reports need no trial, as a failing value is NULL there.
+accepted expression without an aggregate is wrapped in ``AVG``. It must also survive a
+trial over the table: all new calculations are tried in one job, and only when that fails is
+the set halved to find the culprits. Verdicts are remembered per table and text, so every
+report of a session leaves out the same metrics.
 """
 
 from __future__ import annotations
@@ -105,16 +105,27 @@ def runtime_failures(facts: DataFrame, expressions: list[str]) -> dict[str, str]
     return runtime_failures(facts, expressions[:half]) | runtime_failures(facts, expressions[half:])
 
 
-def check_calculations(facts: DataFrame, calculations: DataFrame, column: str = "calculation", trial: bool = False) -> DataFrame:
+_TRIALS: dict[tuple[int, str], str | None] = {}
+
+
+def failed_trials(facts: DataFrame, expressions: list[str]) -> dict[str, str]:
+    """:func:`runtime_failures`, remembered per table and expression."""
+    table = facts.semanticHash()
+    new = [e for e in expressions if (table, e) not in _TRIALS]
+    failed = runtime_failures(facts, new)
+    _TRIALS.update({(table, e): failed.get(e) for e in new})
+    return {e: reason for e in expressions if (reason := _TRIALS[table, e])}
+
+
+def check_calculations(facts: DataFrame, calculations: DataFrame, column: str = "calculation") -> DataFrame:
     """One row per distinct calculation text of ``calculations`` with the verdict.
 
     Only the distinct texts reach the driver; the result is a small frame that
-    callers join back onto the catalog. ``trial`` also rejects what fails when run."""
+    callers join back onto the catalog."""
     texts = [r[0] for r in calculations.select(column).distinct().collect()]
     rows = [cached_check(facts, t) for t in sorted(texts, key=lambda s: (s is None, s or ""))]
-    if trial:
-        failed = runtime_failures(facts, sorted({r[3] for r in rows if r[1]}))
-        rows = [(r[0], False, None, None, failed[r[3]]) if r[3] in failed else r for r in rows]
+    failed = failed_trials(facts, sorted({r[3] for r in rows if r[1]}))
+    rows = [(r[0], False, None, None, failed[r[3]]) if r[3] in failed else r for r in rows]
     return facts.sparkSession.createDataFrame(rows, CHECK_SCHEMA)
 
 
@@ -123,7 +134,7 @@ def fact_fed_sources(sources: DataFrame) -> DataFrame:
     return sources.where(F.lower(F.trim("source_type")).isin(*SQL_SOURCE_TYPES))
 
 
-def validated_catalog(catalog: DataFrame, sources: DataFrame, facts: DataFrame, trial: bool = False) -> DataFrame:
+def validated_catalog(catalog: DataFrame, sources: DataFrame, facts: DataFrame) -> DataFrame:
     """Catalog rows of fact-fed sources with the verdict on their calculation.
 
     Adds ``source_id``, ``organization_id``, ``metric`` (normalized name),
@@ -132,7 +143,7 @@ def validated_catalog(catalog: DataFrame, sources: DataFrame, facts: DataFrame,
         F.col("source_id").alias("connection_id"), "organization_id", F.col("name").alias("source_name")
     )
     rows = catalog.join(fed, "connection_id")
-    verdicts = check_calculations(facts, rows, trial=trial)
+    verdicts = check_calculations(facts, rows)
     return (
         rows.join(verdicts, "calculation", "left")
         .withColumn("source_id", F.col("connection_id"))

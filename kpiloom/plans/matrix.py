@@ -86,7 +86,7 @@ def config_skips(spark: SparkSession, base: str) -> DataFrame:
     is no column of the fact table."""
     configs = load(spark, base, "analytics_configs").where("is_active")
     catalog, sources, facts = (load(spark, base, t) for t in ("metric_catalog", "data_sources", "daily_facts"))
-    checked = validated_catalog(catalog, sources, facts, trial=True).select(
+    checked = validated_catalog(catalog, sources, facts).select(
         "metric_id", F.coalesce("accepted", F.lit(False)).alias("accepted"))
     known = catalog.select("metric_id", "is_active").join(checked, "metric_id", "left")
     listed = configs.select("config_id", F.explode(F.array_distinct("metrics")).alias("metric_id")).where("metric_id is not null")

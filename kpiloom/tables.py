@@ -55,6 +55,7 @@ SCHEMAS: dict[str, str] = {
         "interaction_id bigint, user_id bigint, organization_id bigint, session_id string, "
         "question string, answer string, asked_at timestamp_ntz"
     ),
+    "metric_snapshots": "source_id string, metric_name string, date date, value double, taken_at timestamp_ntz",
     "lineitem": (
         "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
         "l_extendedprice double, l_discount double, l_tax double, l_returnflag string, "

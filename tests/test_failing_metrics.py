@@ -19,7 +19,7 @@ def test_failing_calculations_are_null_and_leave_others_alone(spark):
     assert got == {1: 15.0, 2: None, 3: None, 4: 4.0}
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     texts = metrics.withColumnRenamed("expression", "calculation")
-    verdicts = {r.calculation: r for r in check_calculations(facts, texts, trial=True).collect()}
+    verdicts = {r.calculation: r for r in check_calculations(facts, texts).collect()}
     bad = verdicts.pop("SUM(CAST(department AS INT))")
     assert not bad.accepted and "CAST_INVALID_INPUT" in bad.reason and all(v.accepted for v in verdicts.values())
 
