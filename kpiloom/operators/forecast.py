@@ -164,3 +164,49 @@ def fit_models(history: DataFrame, wanted: Sequence[str] = MODELS, horizon: int
     return history.select(*cols).groupBy("metric_id").applyInPandas(
         lambda pdf: _fit_group(pdf, wanted, horizon), FIT_SCHEMA
     )
+
+
+BACKTEST_SCHEMA = "metric_id bigint, model string, n_train bigint, mae double, rmse double, mape double"
+
+
+def _score_on_held_out(pdf: pd.DataFrame, held_out: int) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
+    y, dates = pdf["value"].to_numpy(dtype=float), pd.to_datetime(pdf["date"])
+    m = len(y) - held_out
+    known, actual = y[:m], y[m:]
+    day = (dates - dates.iloc[0]).dt.days.to_numpy()
+    ahead = day[m:] - day[m - 1]  # days from the last known point to each held-out one
+
+    def forecast(model: str) -> np.ndarray:
+        if model == "naive":
+            return known[m - 7 + np.arange(held_out) % 7]
+        if model == "additive":
+            return models.additive(day[:m].astype(float), known, int(ahead[-1]))[0][ahead - 1]
+        return {"holt_winters": models.holt_winters, "sarima": models.sarima}[model](known, held_out)[0]
+
+    rows = []
+    for model in (*MODELS, "naive"):
+        mae = rmse = mape = None
+        try:
+            values = forecast(model)
+            if np.all(np.isfinite(values)):
+                mae, _, rmse, mape, _ = _errors(actual, values, held_out)
+        except (ValueError, ArithmeticError, np.linalg.LinAlgError):
+            pass  # a failed fit has no errors and ranks last
+        rows.append((int(pdf["metric_id"].iloc[0]), model, m, mae, rmse, mape))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+
+
+def backtest(history: DataFrame, held_out: int = 30, least: int = 60) -> DataFrame:
+    """Errors of every model and a seasonal-naive forecast on the last ``held_out`` points.
+
+    The models see the points before only, and so does the model choice marked as ``selected``.
+    Series of fewer than ``least`` points are left out. Failed fits have NULL errors."""
+    newest = Window.partitionBy("metric_id").orderBy(F.col("date").desc())
+    placed = history.select("metric_id", "date", "value").withColumn("_back", F.row_number().over(newest)).withColumn(
+        "_n", F.count("*").over(Window.partitionBy("metric_id"))).where(F.col("_n") >= least)
+    chosen = model_choice(placed.where(F.col("_back") > held_out)).select("metric_id", F.col("model").alias("_chosen"))
+    scores = placed.select("metric_id", "date", "value").groupBy("metric_id").applyInPandas(lambda pdf: _score_on_held_out(pdf, held_out), BACKTEST_SCHEMA)
+    best = Window.partitionBy("metric_id").orderBy(F.col("mae").asc_nulls_last(), "model")
+    return scores.join(chosen, "metric_id").select(
+        *scores.columns, F.row_number().over(best).alias("rank"), (F.col("model") == F.col("_chosen")).alias("selected"))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import forecast as FC
+from ..operators import long_range
 from ..operators.catalog import validated_catalog
 from ..session import scratch_path
 from ..sources import sinks
 from ..tables import load
 from . import metrics as M
+from .calendar import forecast_spine
 
 HORIZON = 30
 CHART_TYPES = ("line", "bar", "area")
@@ -147,3 +149,23 @@ def forecastable_metrics(spark: SparkSession, base: str, as_of: dt.date = M.AS_O
     return usable.join(points, "metric_id").where(F.col("points") >= 30).select(
         "metric_id", "category", "points", F.least(conf, F.lit(1.0)).alias("confidence")
     )
+
+
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Every model's errors on the last 30 known days of each metric, forecast from the days
+    before, with their ranks and the model that would have been chosen."""
+    return FC.backtest(history(spark, base), held_out=HORIZON)
+
+
+def long_range_forecast(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Remote metrics a year ahead by day, week, month and quarter, with 95% intervals.
+
+    Series and resolutions that could not be forecast are written to ``failed`` with the reason,
+    beside the forecasts."""
+    out = out or scratch_path(spark, "long_range")
+    values = sinks.write_snapshot(spark, long_range.daily_values(load(spark, base, "metric_snapshots")), f"{out}/values")
+    points, last = long_range.at_resolutions(values)
+    calendar = forecast_spine(last, long_range.SERIES, "next_12_months")
+    fits = sinks.write_snapshot(spark, long_range.forecast(points, calendar), f"{out}/fits")
+    sinks.write_snapshot(spark, fits.where("error is not null").select("source_id", "metric", "resolution", "error"), f"{out}/failed")
+    return fits.where("error is null").select("source_id", "metric", "resolution", "step", "period", "value", "lower", "upper")
