@@ -192,6 +192,16 @@ GRAPH_SCHEMA = "map<string, struct<current: double, previous: double, change: do
 NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 
 
+def mentioned(text: Column, name: Column, current: Column, previous: Column, pct: Column) -> tuple[Column, Column]:
+    """(by_token, by_number): whether a lower-cased text holds a part of a metric's name, and
+    whether it holds one of its figures, rounded as articles write them."""
+    tokens = F.filter(F.split(F.lower(name), "_"), lambda s: F.length(s) > 0)
+    nums = F.transform(F.regexp_extract_all(text, F.lit(NUMBER), 0), lambda s: s.try_cast("double"))
+    targets = [F.round(current, 2), F.round(previous, 2), F.round(pct, 1)]
+    by_number = F.exists(nums, lambda x: (x == targets[0]) | (x == targets[1]) | (x == targets[2]))
+    return F.coalesce(F.exists(tokens, lambda s: F.instr(text, s) > 0), F.lit(False)), F.coalesce(by_number, F.lit(False))
+
+
 def mentions(articles: DataFrame) -> DataFrame:
     """Per article and graph-data metric: linked by a name token or by a value."""
     a = articles.select(
@@ -199,14 +209,9 @@ def mentions(articles: DataFrame) -> DataFrame:
         F.concat(F.lower("title"), F.lit(" "), F.lower("content")).alias("_t"),
         F.posexplode(F.from_json("graph_data", GRAPH_SCHEMA)).alias("_pos", "metric", "_g"),
     )
-    tokens = F.filter(F.split(F.lower("metric"), "_"), lambda s: F.length(s) > 0)
-    by_token = F.exists(tokens, lambda s: F.instr(F.col("_t"), s) > 0)
-    nums = F.transform(F.regexp_extract_all(F.col("_t"), F.lit(NUMBER), 0), lambda s: s.try_cast("double"))
-    targets = [F.round(F.col("_g.current"), 2), F.round(F.col("_g.previous"), 2), F.round(F.col("_g.change_percentage"), 1)]
-    by_number = F.exists(nums, lambda x: (x == targets[0]) | (x == targets[1]) | (x == targets[2]))
+    by_token, by_number = mentioned(F.col("_t"), F.col("metric"), F.col("_g.current"), F.col("_g.previous"), F.col("_g.change_percentage"))
     return a.select(
-        "article_id", "organization_id", "_pos", "metric", "_g", F.coalesce(by_token, F.lit(False)).alias("by_token"),
-        F.coalesce(by_number, F.lit(False)).alias("by_number"),
+        "article_id", "organization_id", "_pos", "metric", "_g", by_token.alias("by_token"), by_number.alias("by_number"),
     ).withColumn("linked", F.col("by_token") | F.col("by_number"))
 
 
