@@ -43,30 +43,27 @@ def feed_articles(spark: SparkSession, base: str, today: dt.date = M.AS_OF) -> D
         "request_id", "organization_id", "period", "target_date", "start_date", "end_date",
         F.date_sub("start_date", days).alias("prev_start"), F.date_sub("start_date", 1).alias("prev_end"),
     )
-    spans = windows.select(
-        "request_id", "organization_id",
-        F.explode(F.array(
-            F.struct(F.lit("current").alias("window"), F.col("start_date").alias("w_start"), F.col("end_date").alias("w_end")),
-            F.struct(F.lit("previous").alias("window"), F.col("prev_start").alias("w_start"), F.col("prev_end").alias("w_end")),
-        )).alias("_w"),
-    ).select("request_id", F.col("organization_id").alias("_org"), "_w.*")
+    # Requests often share a window, which is then evaluated once for its organisation.
+    spans = windows.select(F.col("organization_id").alias("_org"), F.inline(F.array(
+        F.struct(F.col("start_date").alias("w_start"), F.col("end_date").alias("w_end")),
+        F.struct(F.col("prev_start").alias("w_start"), F.col("prev_end").alias("w_end")),
+    ))).distinct()
     metrics, facts = M.usable(spark, base)
     # Windows belong to an organisation's registered sources, whatever their rows say.
     owned = metrics.select(F.col("organization_id").alias("_org"), F.col("source_id").alias("_source")).distinct()
-    spans = spans.join(owned, "_org")
     first, last = spans.agg(F.min("w_start"), F.max("w_end")).first()
+    spans = spans.join(owned, "_org")
     tagged = facts.where(F.col("date").between(F.lit(first), F.lit(last))).join(
         spans, (facts.source_id == spans._source) & (F.col("date") >= F.col("w_start")) & (F.col("date") <= F.col("w_end"))
     )
-    values = evaluate_metrics(tagged, metrics.select("source_id", "metric_id", "expression"), by=["request_id", "window"])
-    pivot = values.groupBy("request_id", "metric_id").agg(
-        F.max(F.when(F.col("window") == "current", F.col("value"))).alias("_c"),
-        F.max(F.when(F.col("window") == "previous", F.col("value"))).alias("_p"),
-    )
-    grid = windows.select("request_id", "organization_id").join(
-        metrics.select("organization_id", "source_id", "metric_id", "metric"), "organization_id"
+    values = evaluate_metrics(tagged, metrics.select("source_id", "metric_id", "expression"), by=["w_start", "w_end"])
+    current = values.select("metric_id", F.col("w_start").alias("start_date"), F.col("w_end").alias("end_date"), F.col("value").alias("_c"))
+    previous = values.select("metric_id", F.col("w_start").alias("prev_start"), F.col("w_end").alias("prev_end"), F.col("value").alias("_p"))
+    per_metric = (
+        windows.join(metrics.select("organization_id", "source_id", "metric_id", "metric"), "organization_id")
+        .join(current, ["metric_id", "start_date", "end_date"], "left")
+        .join(previous, ["metric_id", "prev_start", "prev_end"], "left")
     )
-    per_metric = grid.join(pivot, ["request_id", "metric_id"], "left")
     summed = per_metric.groupBy("request_id", "metric").agg(
         F.sum(F.coalesce("_c", F.lit(0.0))).alias("current_value"),
         F.sum(F.coalesce("_p", F.lit(0.0))).alias("previous_value"),

@@ -9,77 +9,61 @@ from pyspark.sql import functions as F
 
 from ..functions import changes
 from ..operators.catalog import validated_catalog
-from ..operators.compare import range_days
+from ..operators.compare import pivot_windows, range_days
 from ..operators.evaluate import evaluate_metrics
+from ..session import scratch_path
+from ..sources import sinks
 from ..tables import load
 from . import metrics as M
 
 
-def _config_parts(spark: SparkSession, base: str):
+def matrix_rows(spark: SparkSession, base: str, as_of: dt.date = M.AS_OF, dimensions: bool = True) -> DataFrame:
+    """Current against previous window of each configured metric and range, for the whole
+    source and, with ``dimensions``, each member of each configured dimension.
+
+    A fact row is copied only into the windows and dimensions that configurations list for
+    metrics of its source. Names of dimensions are matched in any case, and kept as listed."""
     configs = load(spark, base, "analytics_configs").where("is_active")
     metrics, facts = M.usable(spark, base)
-    return configs, metrics, facts
-
+    columns = facts.columns if dimensions else []
+    days = F.when(F.col("time_range") == "month", 30).when(F.col("time_range") == "quarter", 90).otherwise(365)
+    listed = configs.select("config_id", F.explode(F.array_distinct("metrics")).alias("metric_id")).join(metrics.select("metric_id", "source_id"), "metric_id").join(
+        configs.select("config_id", F.explode(F.array_distinct("time_ranges")).alias("time_range")).withColumn("n_days", days), "config_id")
+    named = configs.select("config_id", F.explode(F.array_distinct("dimensions")).alias("dimension")).withColumn("column", F.lower("dimension")).where(F.col("column").isin(columns))
+    whole = configs.select("config_id", *(F.lit(None).cast("string").alias(c) for c in ("dimension", "column")))
+    wanted = listed.join(named.unionByName(whole), "config_id")
 
-def analytics_matrix(spark: SparkSession, base: str, as_of: dt.date = M.AS_OF) -> DataFrame:
-    """Current against previous window of each configured metric and range, for the
-    whole source and each member of each configured dimension, with strict change."""
-    configs, metrics, facts = _config_parts(spark, base)
-    fact_cols = facts.columns
-    day_of = F.when(F.col("time_range") == "month", 30).when(F.col("time_range") == "quarter", 90).otherwise(365)
-    cm = configs.select("config_id", F.explode(F.array_distinct("metrics")).alias("metric_id")).join(
-        metrics.select("metric_id", "source_id"), "metric_id"
-    )
-    cr = configs.select("config_id", F.explode(F.array_distinct("time_ranges")).alias("time_range")).withColumn(
-        "n_days", day_of
-    )
-    cd = configs.select("config_id", F.explode(F.array_distinct("dimensions")).alias("dimension")).where(
-        F.col("dimension").isin(*fact_cols)
-    )
-    dims = sorted(r[0] for r in cd.select("dimension").distinct().collect())
-
-    windows = []
-    for n in sorted({range_days(r) for r in ("month", "quarter", "year")}):
-        windows.append((n, "current", as_of - dt.timedelta(days=n), as_of))
-        windows.append((n, "previous", as_of - dt.timedelta(days=2 * n), as_of - dt.timedelta(days=n)))
-    wt = spark.createDataFrame(windows, "n_days int, window string, w_start date, w_end date")
-    lo = min(w[2] for w in windows)
-    rows = facts.where(F.col("date").between(lo, as_of)).join(
-        F.broadcast(wt), (F.col("date") >= F.col("w_start")) & (F.col("date") <= F.col("w_end"))
-    )
-    slices = F.array(
-        F.struct(F.lit(None).cast("string").alias("dimension"), F.lit(None).cast("string").alias("member")),
-        *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("member")) for d in dims],
-    )
-    sliced = (
-        rows.withColumn("_s", F.explode(slices))
-        .select("*", "_s.dimension", "_s.member")
-        .drop("_s")
-        .where(F.col("dimension").isNull() | F.col("member").isNotNull())
-    )
-    values = evaluate_metrics(
-        sliced, metrics.select("source_id", "metric_id", "expression"), by=["n_days", "window", "dimension", "member"]
-    )
-    pivot = values.groupBy("metric_id", "n_days", "dimension", "member").agg(
-        F.max(F.when(F.col("window") == "current", F.col("value"))).alias("current_value"),
-        F.max(F.when(F.col("window") == "previous", F.col("value"))).alias("previous_value"),
-    )
-    base_rows = cm.join(cr, "config_id")
-    whole = base_rows.join(
-        pivot.where(F.col("dimension").isNull()).drop("dimension", "member"), ["metric_id", "n_days"], "left"
-    ).select("*", F.lit(None).cast("string").alias("dimension"), F.lit(None).cast("string").alias("member"))
-    per_dim = base_rows.join(cd, "config_id").join(
-        pivot.where(F.col("dimension").isNotNull()), ["metric_id", "n_days", "dimension"]
-    )
-    out = whole.unionByName(per_dim)
+    window = lambda name, back: F.struct(F.lit(name).alias("window"), F.date_sub(F.lit(as_of), back + F.col("n_days")).alias("w_start"), F.date_sub(F.lit(as_of), back).alias("w_end"))
+    spans = wanted.select(F.col("source_id").alias("_source"), "n_days", "column").distinct().select(
+        "_source", "n_days", F.col("column").alias("_column"), F.inline(F.array(window("current", F.lit(0)), window("previous", F.col("n_days")))))
+    within = (F.col("source_id") == F.col("_source")) & (F.col("date") >= F.col("w_start")) & (F.col("date") <= F.col("w_end"))
+    oldest = as_of - dt.timedelta(days=2 * max(range_days(r) for r in ("month", "quarter", "year")))
+    member = F.coalesce(F.lit(None).cast("string"), *(F.when(F.col("_column") == c, F.col(c).cast("string")) for c in columns))
+    sliced = facts.where(F.col("date").between(oldest, as_of)).join(spans, within).withColumn("member", member).where("_column is null or member is not null")
+    used = metrics.join(listed.select("metric_id").distinct(), "metric_id", "left_semi").select("source_id", "metric_id", "expression")
+    pivot = pivot_windows(evaluate_metrics(sliced, used, by=["n_days", "window", "_column", "member"]), ["metric_id", "n_days", "_column", "member"])
+    same = [F.col("w.metric_id") == F.col("p.metric_id"), F.col("w.n_days") == F.col("p.n_days"), F.col("w.column").eqNullSafe(F.col("p._column"))]
     change = changes.strict_change("current_value", "previous_value")
-    return out.select(
-        "config_id", "metric_id", "time_range", "dimension", "member", "current_value", "previous_value",
+    return wanted.alias("w").join(pivot.alias("p"), same, "left").where("w.column is null or p.member is not null").select(
+        "config_id", "w.metric_id", "time_range", "dimension", "member", "current_value", "previous_value",
         change.alias("change"), changes.strict("current_value", "previous_value").alias("change_pct"),
         changes.direction(change).alias("trend"),
     )
 
 
+def analytics_matrix(spark: SparkSession, base: str, as_of: dt.date = M.AS_OF, out: str | None = None) -> DataFrame:
+    """Run every active analytics configuration: each listed metric and range against the
+    window before, overall and per configured dimension, with strict change.
+
+    The matrix is written to ``out`` with a ``summary`` of each run's moves and the ``skipped``
+    metric ids and dimensions."""
+    out = out or scratch_path(spark, "analytics")
+    rows = sinks.write_snapshot(spark, matrix_rows(spark, base, as_of), f"{out}/matrix")
+    sinks.write_snapshot(spark, summarize_moves(rows), f"{out}/summary")
+    sinks.write_snapshot(spark, config_skips(spark, base), f"{out}/skipped")
+    return rows
+
+
 def config_skips(spark: SparkSession, base: str) -> DataFrame:
     """Metric ids and dimensions that active configurations list but their run skips, and
     why: a metric is missing, inactive, of another kind of source or rejected; a dimension
@@ -119,4 +103,4 @@ def summarize_moves(matrix: DataFrame) -> DataFrame:
 
 def movement_summary(spark: SparkSession, base: str, as_of: dt.date = M.AS_OF) -> DataFrame:
     """Summary of each analytics run's moves."""
-    return summarize_moves(analytics_matrix(spark, base, as_of))
+    return summarize_moves(matrix_rows(spark, base, as_of, dimensions=False))

@@ -14,9 +14,6 @@ from . import metrics as M
 FALLBACK_METRICS = 5
 
 
-MAX_PHRASES_PER_PASS = 2000
-
-
 def match_phrases(candidates: DataFrame) -> DataFrame:
     """(organization_id, metric_id, phrase, rank): the lower-cased texts whose presence
     in a question selects a metric; rank 1 name, 2 dependency, 3 category word."""
@@ -38,29 +35,19 @@ def route(questions: DataFrame, candidates: DataFrame, fallback: int = FALLBACK_
     data_dependencies. The match is by name, then dependency, then category word;
     questions without a match get the organisation's first ``fallback`` candidates.
 
-    The distinct match phrases are catalog vocabulary; each question is tested
-    against them in the JVM and only the phrases it contains are joined back on
-    (organisation, phrase), so no question is paired with metrics it does not
-    mention. Large vocabularies are processed in passes."""
+    A question is tested against the distinct phrases of its own organisation only, and
+    the phrases it contains are joined to the metrics they stand for."""
     phrases = match_phrases(candidates)
-    vocab = sorted(r[0] for r in phrases.select("phrase").distinct().collect())
-    q = questions.select("interaction_id", "organization_id", F.lower("question").alias("_q"))
-    hits = None
-    for start in range(0, len(vocab), MAX_PHRASES_PER_PASS):
-        words = F.array(*[F.lit(w) for w in vocab[start : start + MAX_PHRASES_PER_PASS]])
-        found = q.select("interaction_id", "organization_id",
-                         F.explode(F.filter(words, lambda w: F.instr(F.col("_q"), w) > 0)).alias("phrase"))
-        hits = found if hits is None else hits.unionByName(found)
+    vocabulary = phrases.groupBy("organization_id").agg(F.collect_set("phrase").alias("_phrases"))
+    q = questions.select("interaction_id", "organization_id", F.lower("question").alias("_q")).join(vocabulary, "organization_id")
+    hits = q.select("interaction_id", "organization_id", F.explode(F.filter("_phrases", lambda p: F.instr(F.col("_q"), p) > 0)).alias("phrase"))
     reasons = F.create_map(F.lit(1), F.lit("name"), F.lit(2), F.lit("dependency"), F.lit(3), F.lit("category"))
-    if hits is None:
-        matched = questions.sparkSession.createDataFrame([], "interaction_id bigint, metric_id bigint, reason string")
-    else:
-        matched = (
-            hits.join(phrases, ["organization_id", "phrase"])
-            .groupBy("interaction_id", "metric_id")
-            .agg(F.min("rank").alias("_rank"))
-            .select("interaction_id", "metric_id", reasons[F.col("_rank")].alias("reason"))
-        )
+    matched = (
+        hits.join(phrases, ["organization_id", "phrase"])
+        .groupBy("interaction_id", "metric_id")
+        .agg(F.min("rank").alias("_rank"))
+        .select("interaction_id", "metric_id", reasons[F.col("_rank")].alias("reason"))
+    )
     first = candidates.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("organization_id").orderBy("metric_id"))
     ).where(F.col("_rn") <= fallback).select("organization_id", "metric_id")
