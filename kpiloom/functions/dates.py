@@ -62,16 +62,6 @@ def add_months(d: dt.date, months: int) -> dt.date:
     return dt.date(year, month, min(d.day, last))
 
 
-def scope_start_col(as_of, scope) -> Column:
-    """Column form of :func:`scope_start` over columns of report dates and scope names."""
-    d, s = _col(as_of), _col(scope)
-    expr = F.date_sub(d, 30)
-    for name, (amount, unit) in SCOPES.items():
-        start = F.date_sub(d, amount) if unit == "day" else F.add_months(d, -amount)
-        expr = F.when(s == name, start).otherwise(expr)
-    return expr
-
-
 def week_of_month(c) -> Column:
     """(day + weekday of the month's first day - 1) div 7 + 1, Monday = 0; 1 to 6."""
     d = _col(c)
@@ -80,7 +70,3 @@ def week_of_month(c) -> Column:
 
 def monday_of(c) -> Column:
     return F.date_sub(_col(c), F.weekday(_col(c)))
-
-
-def ordinal_day(c) -> Column:
-    return F.dayofmonth(_col(c))

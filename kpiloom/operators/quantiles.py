@@ -5,7 +5,8 @@ one task. Here each value's rank inside its group is computed from a global
 range-partitioned order instead: the range exchange splits a large group over
 many tasks, each task ranks its slice, and a small table of per-slice counts
 turns local ranks into group ranks. Only the few rows at the wanted ranks are
-then kept and interpolated.
+then kept and interpolated. The slices are written once and read by both steps: their
+bounds come from a sample, and computed twice they could differ.
 
 Percentiles interpolate linearly between closest ranks: position p x (n - 1),
 counted from 0 in the sorted values, the same definition as NumPy's default.
@@ -18,6 +19,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+from ..sources.sinks import write_snapshot
+
 
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], partitions: int | None = None
@@ -27,7 +31,8 @@ def exact_quantiles(
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ordered = vals.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    slices = vals.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    ordered = write_snapshot(spark, slices, scratch_path(spark, "value_slices"))
     ranked = ordered.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v")))
 
     slices = ordered.groupBy("_pid", *keys).agg(F.count("*").alias("_c"))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.catalog import fact_fed_sources
 from ..rules import COLUMN_AGGREGATES, DATE_AUDIT, DATE_EXACT_NAMES, DATE_PREFERRED
+from ..session import scratch_path
+from ..sources import sinks
 from ..tables import load
+from .narrative import business_category
 
 DIMENSION_EXCLUDES = ("date", "time", "amount", "value", "total")
 TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -29,23 +35,25 @@ def role_of(dtype: T.DataType) -> str:
     return "categorical"
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column: position, type, role, dimension flag and row, non-null and exact
-    distinct counts, all from one aggregation."""
-    fields = df.schema.fields
-    aggs = [F.count("*").alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs += [F.count(f.name).alias(f"nn{i}"), F.count_distinct(f.name).alias(f"nd{i}")]
-    stats = df.agg(*aggs)
-    entries = []
-    for i, f in enumerate(fields):
+def profile_columns(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per column (and value of ``keys``): position, type, role, dimension flag and row,
+    non-null and exact distinct counts.
+
+    Every column is counted on its own, so each scan reads little and values are combined
+    before they are shuffled."""
+    parts = []
+    for i, f in enumerate(df.schema.fields):
         is_dim = isinstance(f.dataType, T.StringType) and not any(w in f.name.lower() for w in DIMENSION_EXCLUDES)
-        entries.append(F.struct(
+        groups = [F.col(k).alias(f"_key_{k}") for k in keys]
+        values = df.groupBy(*groups, F.col(f.name).alias("_v")).agg(F.count("*").alias("_n"))
+        known = F.col("_v").isNotNull()
+        parts.append(values.groupBy(*(f"_key_{k}" for k in keys)).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.when(known, F.col("_n"))), F.lit(0)).alias("non_null"), F.count("_v").alias("n_distinct"),
+        ).select(
+            *(F.col(f"_key_{k}").alias(k) for k in keys),
             F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("data_type"),
-            F.lit(role_of(f.dataType)).alias("role"), F.lit(is_dim).alias("is_dimension"),
-            F.col("_rows").alias("n_rows"), F.col(f"nn{i}").alias("non_null"), F.col(f"nd{i}").alias("n_distinct"),
-        ))
-    return stats.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+            F.lit(role_of(f.dataType)).alias("role"), F.lit(is_dim).alias("is_dimension"), "n_rows", "non_null", "n_distinct"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -147,21 +155,41 @@ def discover_metrics(spark: SparkSession, base: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def onboard_sources(spark: SparkSession, base: str) -> DataFrame:
+def proposed_catalog(accepted: DataFrame) -> DataFrame:
+    """Proposals as active catalog metrics. Ids derive from source and column, so onboarding a
+    source again gives the same metrics."""
+    return accepted.select(
+        F.xxhash64(F.lit("column rule"), "source_id", "metric").alias("metric_id"), F.col("source_id").alias("connection_id"), F.col("metric").alias("name"),
+        business_category(F.col("metric")).alias("category"), "calculation", F.array("metric").alias("data_dependencies"), F.lit("daily").alias("aggregation_period"),
+        F.lit("line").alias("visualization_type"), F.lit(None).cast("string").alias("business_context"), F.lit(None).cast("double").alias("confidence_score"),
+        F.lit(True).alias("is_active"), F.localtimestamp().alias("created_at"))
+
+
+def onboard_sources(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per SQL source with rows: its date column and whether it is complete enough,
-    and every rule-based metric proposal evaluated over the source's rows."""
+    and every rule-based metric proposal evaluated over the source's rows.
+
+    Writes to ``out``: the ``metric_catalog`` with the proposals added that have a value and a
+    valid date column; the ``profile`` of every column of each source; and the ``problems``,
+    sources without rows or without a valid date column."""
+    out = out or scratch_path(spark, "onboarding")
     facts = load(spark, base, "daily_facts")
     temporal = [c for _, c in date_candidates(facts)]
     srcs = fact_fed_sources(load(spark, base, "data_sources")).select("source_id", "date_column")
     chosen = F.when(F.col("date_column").isin(*temporal), F.col("date_column")).otherwise(F.lit("date"))
     srcs = srcs.withColumn("date_column", chosen)
     props = evaluate_proposals(facts, keys=["source_id"])
-    prof = date_profiles(facts).select("source_id", F.col("column_name").alias("date_column"), "valid")
-    return (
-        srcs.join(prof, ["source_id", "date_column"])
-        .join(props, "source_id")
-        .select("source_id", "date_column", F.col("valid").alias("date_valid"), "metric", "calculation", "value")
-    )
+    prof = date_profiles(facts).select("source_id", F.col("column_name").alias("date_column"), F.col("valid").alias("date_valid"))
+    checked = srcs.join(prof, ["source_id", "date_column"], "left")
+    found = sinks.write_snapshot(spark, checked.where("date_valid is not null").join(props, "source_id").select(
+        "source_id", "date_column", "date_valid", "metric", "calculation", "value"), f"{out}/proposals")
+    accepted = proposed_catalog(found.where("date_valid and value is not null"))
+    sinks.write_snapshot(spark, sinks.upsert(load(spark, base, "metric_catalog"), accepted, ["metric_id"]), f"{out}/metric_catalog")
+    own = facts.join(srcs.select("source_id"), "source_id", "left_semi").select(facts.columns)
+    sinks.write_snapshot(spark, profile_columns(own, ["source_id"]), f"{out}/profile")
+    problem = F.when(F.col("date_valid").isNull(), "no rows").when(~F.col("date_valid"), "date column is not complete enough")
+    sinks.write_snapshot(spark, checked.select("source_id", "date_column", problem.alias("problem")).where("problem is not null"), f"{out}/problems")
+    return found
 
 
 def sample_rows(spark: SparkSession, base: str, n: int = 5, salt_buckets: int = 64) -> DataFrame:

@@ -60,7 +60,8 @@ def resample_mean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_orgs(facts: DataFrame) -> DataFrame:
-    """Each source's organisation as seen on its fact rows."""
+    """Each source's organisation as seen on its fact rows. A source whose rows name several
+    belongs to the one with the smallest id, with all of its rows."""
     return facts.groupBy("source_id").agg(F.min("organization_id").alias("organization_id"))
 
 
