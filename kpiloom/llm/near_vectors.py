@@ -149,17 +149,19 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.93
     distinct = stored(spark, good.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n"), F.any_value("v").alias("v")).withColumn("size", F.size("v").cast("long")), "distinct")
     count, width = distinct.agg(F.count("*"), F.max("size")).first()
     wanted = min(PIVOTS[1], max(PIVOTS[0], 2 * int(count**0.5)))
-    sample = distinct.orderBy(F.xxhash64("key_a", F.lit("pivot")), "vec_id").select("v").limit(SPARE * wanted).toArrow()
+    # The smallest hashes, of which twice as many as wanted lie below this bound.
+    place, bound = F.xxhash64("key_a", F.lit("pivot")), int(min(1.0, 2 * SPARE * wanted / max(count, 1)) * (2**64 - 1)) - 2**63
+    sample = distinct.where(place <= min(bound, 2**63 - 1)).orderBy(place, "vec_id").select("v").limit(SPARE * wanted).toArrow()
     found = "vec_id long, links long, reached long"
     if count:
         pivots = _apart(_units(sample.column("v").combine_chunks(), width), wanted, least)
         described = stored(spark, _describe(distinct.select("vec_id", "label", "size", "n", "v"), pivots), "described")
         listed = described.withColumn("pivot", F.explode("near")).withColumn("pivot", F.col("pivot").cast("long"))
-        place = ["label", "size", "pivot"]
-        blocks = listed.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
-        cells = listed.join(blocks, place, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))).select(
-            *place, "vec_id", "n", "unit", "near", block_of("vec_id", F.col("blocks")).alias("block"), F.explode(block_pairs("vec_id", F.col("blocks"))).alias("cell"))
-        links = stored(spark, cells.repartition(*place, "cell").sortWithinPartitions(*place, "cell", "vec_id").mapInArrow(
+        group = ["label", "size", "pivot"]
+        blocks = listed.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+        cells = listed.join(blocks, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))).select(
+            *group, "vec_id", "n", "unit", "near", block_of("vec_id", F.col("blocks")).alias("block"), F.explode(block_pairs("vec_id", F.col("blocks"))).alias("cell"))
+        links = stored(spark, cells.repartition(*group, "cell").sortWithinPartitions(*group, "cell", "vec_id").mapInArrow(
             lambda batches: _compare(batches, least, width), found), "links")
     else:
         links = spark.createDataFrame([], found)
