@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.breakdown import pct_of
 from ..session import scratch_path
-from ..sources import documents, facts as facts_src, sheets, sinks
+from ..sources import documents, facts as facts_src, sheets, sinks, versions
 from ..sources.scan import resolve_sources
 from ..tables import load
 
@@ -32,20 +32,22 @@ def ingest_daily_facts(spark: SparkSession, base: str, out: str | None = None) -
     counts = spark.createDataFrame([(r.read, r.kept, r.replaced, r.quarantined)],
                                    "n_read bigint, n_kept bigint, n_replaced bigint, n_quarantined bigint")
     sinks.write_snapshot(spark, counts, f"{out}/report")
-    return spark.read.schema(raw.schema).parquet(r.table_path).select(*raw.columns)
+    return versions.read(spark, r.table_path, raw.schema)
 
 
 def upsert_daily_facts(spark: SparkSession, base: str, split_at: str = "2024-07-01 00:00:00", out: str | None = None) -> DataFrame:
     """Clean table built from the loads before ``split_at``, then the later loads
-    merged into a new snapshot; the result equals one ingest over all rows. A
-    ``report`` beside it holds the rows inserted and replaced by the merge."""
+    merged into it as a new version that rewrites only the dates they name; the result
+    equals one ingest over all rows. A ``report`` beside it holds the rows inserted and
+    replaced by the merge."""
     out = out or scratch_path(spark, "daily_facts_upsert")
     raw = load(spark, base, "daily_facts")
-    first = facts_src.write_clean_table(spark, raw.where(F.col("loaded_at") < _ts(split_at)))
-    merged = facts_src.merge_into(spark, first.table_path, raw.where(F.col("loaded_at") >= _ts(split_at)), f"{out}/daily_facts")
+    table = f"{out}/daily_facts"
+    facts_src.write_clean_table(spark, raw.where(F.col("loaded_at") < _ts(split_at)), table)
+    merged = facts_src.merge_into(spark, table, raw.where(F.col("loaded_at") >= _ts(split_at)))
     counts = spark.createDataFrame([(merged.inserted, merged.replaced)], "n_inserted bigint, n_replaced bigint")
     sinks.write_snapshot(spark, counts, f"{out}/report")
-    return _fact_order(spark.read.parquet(merged.table_path), spark, base)
+    return versions.read(spark, table, raw.schema, merged.version)
 
 
 def append_rows(spark: SparkSession, base: str, split_at: str = "2024-12-01 00:00:00") -> DataFrame:

@@ -3,10 +3,11 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kpiloom.plans import ingest
 from kpiloom.session import scratch_path
-from kpiloom.sources import facts as facts_src, sinks
+from kpiloom.sources import facts as facts_src, sinks, versions
 from kpiloom.tables import SCHEMAS, load
 
 T1, T2 = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 5)
@@ -33,14 +34,46 @@ def test_upsert_equals_ingest_and_is_idempotent(spark, sf001):
     full = ingest.ingest_daily_facts(spark, sf001)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     split = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
-    first = facts_src.write_clean_table(spark, raw.where(F.col("loaded_at") < split))
-    once = facts_src.merge_into(spark, first.table_path, raw.where(F.col("loaded_at") >= split))
-    twice = facts_src.merge_into(spark, once.table_path, raw.where(F.col("loaded_at") >= split))
-    a, b = spark.read.parquet(once.table_path), spark.read.parquet(twice.table_path)
+    table = scratch_path(spark, "facts")
+    facts_src.write_clean_table(spark, raw.where(F.col("loaded_at") < split), table)
+    once = facts_src.merge_into(spark, table, raw.where(F.col("loaded_at") >= split))
+    twice = facts_src.merge_into(spark, table, raw.where(F.col("loaded_at") >= split))
+    a, b = (versions.read(spark, table, raw.schema, r.version) for r in (once, twice))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert twice.inserted == 0 and twice.replaced == 0
 
 
+def fact(day, product, revenue, loaded):
+    return ("s", 1, dt.date(2024, 1, day), "Sales", product, "l", revenue, None, 1, None, None, 1, 1, 1, loaded)
+
+
+def test_merges_keep_the_files_of_untouched_dates(spark):
+    table, schema = scratch_path(spark, "facts"), StructType.fromDDL(SCHEMAS["daily_facts"])
+    facts_src.write_clean_table(spark, spark.createDataFrame([fact(1, "p", 1.0, T1), fact(2, "p", 2.0, T1), fact(2, "q", 3.0, T1)], schema), table)
+    later = [fact(2, "p", 20.0, T2), fact(2, "q", 0.0, dt.datetime(2024, 1, 1)), fact(3, "p", 4.0, T2), fact(3, None, 5.0, T2)]
+    report = facts_src.merge_into(spark, table, spark.createDataFrame(later, schema))
+    assert (report.inserted, report.replaced, report.version) == (1, 1, 2)
+    assert [r.reason for r in spark.read.parquet(report.quarantine_path).collect()] == ["missing product"]
+    new, old = versions.read(spark, table, schema), versions.read(spark, table, schema, version=1)
+    values = lambda df: sorted((r.date.day, r.product, r.revenue) for r in df.collect())
+    assert values(new) == [(1, "p", 1.0), (2, "p", 20.0), (2, "q", 3.0), (3, "p", 4.0)]
+    assert values(old) == [(1, "p", 1.0), (2, "p", 2.0), (2, "q", 3.0)]
+    shared = set(new.inputFiles()) & set(old.inputFiles())
+    assert shared and all("date=2024-01-01" in f for f in shared)
+    assert values(versions.read(spark, table, schema, dates={dt.date(2024, 1, 3)})) == [(3, "p", 4.0)]
+
+
+def test_merge_into_an_empty_table_and_of_no_rows(spark):
+    table, schema = scratch_path(spark, "facts"), StructType.fromDDL(SCHEMAS["daily_facts"])
+    none = spark.createDataFrame([], schema)
+    facts_src.write_clean_table(spark, none, table)
+    assert versions.read(spark, table, schema).count() == 0
+    facts_src.merge_into(spark, table, spark.createDataFrame([fact(1, "p", 1.0, T1)], schema))
+    last = facts_src.merge_into(spark, table, none)
+    assert (last.inserted, last.replaced, last.version) == (0, 0, 3)
+    assert versions.read(spark, table, schema).count() == 1
+
+
 def test_append_keeps_the_multiset(spark, sf001):
     raw = load(spark, sf001, "daily_facts")
     out = ingest.append_rows(spark, sf001)
