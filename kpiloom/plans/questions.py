@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..rules import QUESTION_WORDS
@@ -12,6 +12,7 @@ from ..tables import load
 from . import metrics as M
 
 FALLBACK_METRICS = 5
+GRAM = 4  # characters by which phrases are looked up
 
 
 def match_phrases(candidates: DataFrame) -> DataFrame:
@@ -28,6 +29,42 @@ def match_phrases(candidates: DataFrame) -> DataFrame:
     return name.unionByName(deps).unionByName(cats).where(F.col("phrase").isNotNull() & (F.length("phrase") > 0))
 
 
+def _stretches(text: Column, size: int) -> Column:
+    """The ``size`` characters from each place of a text on; fewer near its end."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: F.substr(text, i, F.lit(size)))
+
+
+def phrase_index(phrases: DataFrame) -> DataFrame:
+    """(organization_id, gram, phrase): each distinct phrase under the one of its stretches
+    of ``GRAM`` characters that the fewest phrases of its organisation hold. Shorter phrases
+    stand under their whole text."""
+    whole = F.least(F.length("phrase"), F.lit(GRAM))
+    grams = phrases.select("organization_id", "phrase").distinct().select(
+        "organization_id", "phrase",
+        F.explode(F.array_distinct(F.filter(_stretches(F.col("phrase"), GRAM), lambda g: F.length(g) == whole))).alias("gram"))
+    common = grams.groupBy("organization_id", "gram").agg(F.count("*").alias("n"))
+    rarest = F.min(F.struct("n", "gram"))
+    return (
+        grams.join(common, ["organization_id", "gram"]).groupBy("organization_id", "phrase")
+        .agg(rarest.alias("_rarest")).select("organization_id", F.col("_rarest.gram").alias("gram"), "phrase")
+    )
+
+
+def mentioned(questions: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(interaction_id, organization_id, phrase): phrases of its organisation that a question
+    contains, also inside words. Only phrases that share their index entry with the question
+    are compared with its text."""
+    asked = questions.select("interaction_id", "organization_id", F.lower("question").alias("_q"))
+    grams = F.array_distinct(F.flatten(F.array(*[_stretches(F.col("_q"), n) for n in range(1, GRAM + 1)])))
+    likely = (
+        asked.select("interaction_id", "organization_id", F.explode(grams).alias("gram"))
+        .join(phrase_index(phrases), ["organization_id", "gram"])
+        .select(F.col("interaction_id").alias("_id"), F.col("organization_id").alias("_organization"), "phrase").distinct()
+    )
+    same = F.col("interaction_id").eqNullSafe(F.col("_id")) & (F.col("organization_id") == F.col("_organization"))
+    return asked.join(likely, same).where(F.instr("_q", F.col("phrase")) > 0).select("interaction_id", "organization_id", "phrase")
+
+
 def route(questions: DataFrame, candidates: DataFrame, fallback: int = FALLBACK_METRICS) -> DataFrame:
     """Match each question to the candidate metrics of its organisation it mentions.
 
@@ -35,12 +72,10 @@ def route(questions: DataFrame, candidates: DataFrame, fallback: int = FALLBACK_
     data_dependencies. The match is by name, then dependency, then category word;
     questions without a match get the organisation's first ``fallback`` candidates.
 
-    A question is tested against the distinct phrases of its own organisation only, and
-    the phrases it contains are joined to the metrics they stand for."""
+    The phrases that a question contains are found through an index and joined to the
+    metrics they stand for."""
     phrases = match_phrases(candidates)
-    vocabulary = phrases.groupBy("organization_id").agg(F.collect_set("phrase").alias("_phrases"))
-    q = questions.select("interaction_id", "organization_id", F.lower("question").alias("_q")).join(vocabulary, "organization_id")
-    hits = q.select("interaction_id", "organization_id", F.explode(F.filter("_phrases", lambda p: F.instr(F.col("_q"), p) > 0)).alias("phrase"))
+    hits = mentioned(questions, phrases)
     reasons = F.create_map(F.lit(1), F.lit("name"), F.lit(2), F.lit("dependency"), F.lit(3), F.lit("category"))
     matched = (
         hits.join(phrases, ["organization_id", "phrase"])
