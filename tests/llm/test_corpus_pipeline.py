@@ -80,3 +80,14 @@ def test_rows_with_repeated_or_missing_ids_are_documents_of_their_own(spark):
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, a), (1, b), (None, c), (2, d)} and kept.count() == 4
     words = sum(len(r.text.split()) for r in mixing.mixed(spark, docs).collect())
     assert words == mixing.mix(spark, docs).agg({"taken": "sum"}).first()[0]
+
+
+def test_passages_go_row_by_row_where_ids_repeat_or_miss(spark):
+    a, b, c, d = (t.split() for t in made_up_texts()[3:7] if len(t.split()) > 9)
+    passage = made_up_texts()[0].split()[:80]
+    rows = [(5, a + passage), (1, b), (1, passage + c), (None, d + passage), (None, d[:5]), (9, c[:8] + passage)]
+    docs = spark.createDataFrame([(i, " ".join(t), "xx", "web", 0) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.distinct_passages(spark, docs, "")
+    want = [(5, a + passage), (1, b), (1, c), (None, d), (None, d[:5]), (9, c[:8])]
+    assert kept.columns == docs.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(str((i, " ".join(t))) for i, t in want)

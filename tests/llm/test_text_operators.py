@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -131,6 +132,38 @@ def test_lower_bound_never_exceeds_a_packing():
     assert packing.least_sequences(np.array([17] * 5), 32) == 5
 
 
+def test_partitions_exchange_pieces(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PARTITION", 150)
+    rng = np.random.default_rng(3)
+    lengths = np.append(rng.integers(1, 101, 1_500), [100, 100, 1])
+    pieces = spark.createDataFrame([(i // 2, i % 2, int(n)) for i, n in enumerate(lengths)], "item long, piece int, length long").cache()
+    used = []
+    for rounds in (0, 4):
+        rows = packing.pack(spark, pieces, 100, rounds).join(pieces, ["item", "piece"]).toPandas().sort_values(["sequence_id", "offset"])
+        ends = rows.groupby("sequence_id").length.cumsum()
+        assert len(rows) == len(lengths) == len(rows[["item", "piece"]].drop_duplicates())
+        assert (ends - rows.length == rows.offset).all() and ends.max() <= 100
+        used.append(rows.sequence_id.nunique())
+    assert packing.least_sequences(lengths, 100) <= used[1] < used[0]
+
+
+def fewest(lengths, capacity, rooms=()):
+    """Fewest sequences for a few lengths, by trying every place for each."""
+    if not lengths:
+        return len(rooms)
+    size, rest = lengths[0], lengths[1:]
+    tries = [fewest(rest, capacity, (*rooms[:i], room - size, *rooms[i + 1 :])) for i, room in enumerate(rooms) if room >= size]
+    return min([*tries, fewest(rest, capacity, (*rooms, capacity - size))])
+
+
+def test_small_packings_against_every_possible_one():
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        lengths = rng.integers(1, 21, rng.integers(1, 8))
+        best = fewest(lengths.tolist(), 20)
+        assert packing.least_sequences(lengths, 20) <= best <= packing.best_fit_decreasing(lengths, 20)[0].max() + 1 <= best + 1
+
+
 def test_token_files_round_trip(spark, docs, texts, no_docs, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 3_000)
     token_files.write_token_blocks(docs, str(tmp_path / "blocks"))
@@ -157,6 +190,31 @@ def test_mixing(spark, docs, texts, no_docs):
     assert mixing.mix(spark, no_docs).count() == 0 and mixing.mixed(spark, docs).columns == docs.columns
 
 
+def test_mix_equals_queues_worked_off_one_document_at_a_time(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(["w"] * rng.randint(0, 30)) + f" {i}", rng.choice(["a", "b", "b", "c", None])) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = {r.doc_id: r for r in mixing.mix(spark, docs).collect()}
+    turn = {r.doc_id: r.turn for r in docs.select("doc_id", F.xxhash64("doc_id", F.xxhash64("text"), F.lit("queue")).alias("turn")).collect()}
+    slices, sent = 64, []
+    for source in {r[2] for r in rows}:
+        queue = sorted((r[0] for r in rows if r[2] == source), key=lambda i: ((turn[i] % 2**64 >> 16) % slices, turn[i]))
+        words = 0
+        for round_ in range(2):
+            for i in queue:
+                words += mixed[i].size
+                sent.append((words / mixed[i].target, turn[i], i))
+    budget, taken = 1.5 * sum(len(t.split()) for _, t, _ in rows), dict.fromkeys(mixed, 0)
+    for _, _, i in sorted(sent):
+        if (budget := budget - mixed[i].size) < 0:
+            break
+        taken[i] += mixed[i].size
+    assert taken == {i: r.taken for i, r in mixed.items()}
+    for source in {r[2] for r in rows}:
+        own = [r for r in mixed.values() if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 2 * 31
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 50)], "source string, source_size long")
     # Budget 390, weights 5, 2, 1, 5. a is full at 20; b, c and the last share 370 by 2, 1, 5,
@@ -180,6 +238,28 @@ def test_sharding(spark, docs, texts, no_docs):
     assert sharding.assign(spark, docs, tree).count() == len(texts) and sharding.assign(spark, no_docs, tree).count() == 0
 
 
+def drawn(key, weights):
+    """The name with the least weighted draw, hashed outside Spark."""
+    def draw(name):
+        seed = xxhash.xxh64(key.encode(), seed=42).intdigest()
+        chance = ((xxhash.xxh64(name.encode(), seed=seed).intdigest() >> 11) + 1) / (2**53 + 1)
+        return -math.log(chance) / weights[name]
+    return min(weights, key=draw)
+
+
+def test_shards_equal_a_descent_in_plain_python(spark, docs, texts):
+    tree = {"x": {"r": {0: 1.0, 1: 2.0}, "s": {2: 1.0}}, "y": {"r": {3: 3.0, 4: 0.5}}}
+    rows = sharding.assign(spark, docs, tree).collect()
+    for r in rows:
+        key, data = str(r.doc_id), (texts[r.doc_id // 3] or "").encode()
+        region = drawn(key, {n: sum(sum(s.values()) for s in racks.values()) for n, racks in tree.items()})
+        rack = drawn(key, {f"{region}/{n}": sum(s.values()) for n, s in tree[region].items()})
+        shard = drawn(key, {f"{rack}/{n}": w for n, w in tree[region][rack.split("/")[1]].items()})
+        assert (r.size, r.text_crc32, r.shard) == (len(data) + 8, zlib.crc32(data), int(shard.split("/")[2]))
+    for shard in {r.shard for r in rows}:
+        assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
+
+
 def test_language_on_held_out_texts(spark, sf001, no_docs):
     found = language.document_languages(spark, sf001).join(spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang"), "doc_id")
     right = found.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0]
