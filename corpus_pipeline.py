@@ -40,8 +40,17 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents without the long passages that earlier ones hold; those left empty go."""
-    kept = repeats.without_repeats(spark, docs).where("n_removed < n_words")
+    """Documents without the long passages that earlier ones hold; those left empty go.
+
+    Earlier means a smaller doc_id. Rows whose doc_id is missing or repeated are documents of
+    their own, which come after all others in an order of their own.
+    """
+    repeated = stored(spark, docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"), "repeated-ids")
+    late = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    own = F.when(F.col("doc_id").isNull() | F.col("_id").isNotNull(), late).otherwise(F.col("doc_id"))
+    rows = docs.join(repeated, F.col("doc_id") == F.col("_id"), "left").select(
+        *(F.col(c) for c in docs.columns if c != "doc_id"), F.col("doc_id").alias("_given_id"), own.alias("doc_id"))
+    kept = repeats.without_repeats(spark, rows).where("n_removed < n_words").drop("doc_id").withColumnRenamed("_given_id", "doc_id")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
