@@ -45,7 +45,7 @@ def phrase_index(phrases: DataFrame) -> DataFrame:
     common = grams.groupBy("organization_id", "gram").agg(F.count("*").alias("n"))
     rarest = F.min(F.struct("n", "gram"))
     return (
-        grams.join(common, ["organization_id", "gram"]).groupBy("organization_id", "phrase")
+        grams.join(common.hint("merge"), ["organization_id", "gram"]).groupBy("organization_id", "phrase")
         .agg(rarest.alias("_rarest")).select("organization_id", F.col("_rarest.gram").alias("gram"), "phrase")
     )
 
@@ -53,16 +53,19 @@ def phrase_index(phrases: DataFrame) -> DataFrame:
 def mentioned(questions: DataFrame, phrases: DataFrame) -> DataFrame:
     """(interaction_id, organization_id, phrase): phrases of its organisation that a question
     contains, also inside words. Only phrases that share their index entry with the question
-    are compared with its text."""
+    are compared with its text.
+
+    A text gives hundreds of stretches, which Spark's size estimates leave out. The joins
+    therefore sort and merge, so that no side is gathered on the driver to be broadcast."""
     asked = questions.select("interaction_id", "organization_id", F.lower("question").alias("_q"))
     grams = F.array_distinct(F.flatten(F.array(*[_stretches(F.col("_q"), n) for n in range(1, GRAM + 1)])))
     likely = (
         asked.select("interaction_id", "organization_id", F.explode(grams).alias("gram"))
-        .join(phrase_index(phrases), ["organization_id", "gram"])
+        .join(phrase_index(phrases).hint("merge"), ["organization_id", "gram"])
         .select(F.col("interaction_id").alias("_id"), F.col("organization_id").alias("_organization"), "phrase").distinct()
     )
     same = F.col("interaction_id").eqNullSafe(F.col("_id")) & (F.col("organization_id") == F.col("_organization"))
-    return asked.join(likely, same).where(F.instr("_q", F.col("phrase")) > 0).select("interaction_id", "organization_id", "phrase")
+    return asked.join(likely.hint("merge"), same).where(F.instr("_q", F.col("phrase")) > 0).select("interaction_id", "organization_id", "phrase")
 
 
 def route(questions: DataFrame, candidates: DataFrame, fallback: int = FALLBACK_METRICS) -> DataFrame:
@@ -78,7 +81,7 @@ def route(questions: DataFrame, candidates: DataFrame, fallback: int = FALLBACK_
     hits = mentioned(questions, phrases)
     reasons = F.create_map(F.lit(1), F.lit("name"), F.lit(2), F.lit("dependency"), F.lit(3), F.lit("category"))
     matched = (
-        hits.join(phrases, ["organization_id", "phrase"])
+        hits.join(phrases.hint("merge"), ["organization_id", "phrase"])
         .groupBy("interaction_id", "metric_id")
         .agg(F.min("rank").alias("_rank"))
         .select("interaction_id", "metric_id", reasons[F.col("_rank")].alias("reason"))
@@ -86,7 +89,7 @@ def route(questions: DataFrame, candidates: DataFrame, fallback: int = FALLBACK_
     first = candidates.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("organization_id").orderBy("metric_id"))
     ).where(F.col("_rn") <= fallback).select("organization_id", "metric_id")
-    unmatched = questions.join(matched.select("interaction_id").distinct(), "interaction_id", "left_anti")
+    unmatched = questions.join(matched.select("interaction_id").distinct().hint("merge"), "interaction_id", "left_anti")
     fallback_rows = unmatched.join(first, "organization_id").select(
         "interaction_id", "metric_id", F.lit("fallback").alias("reason")
     )

@@ -52,3 +52,11 @@ def test_index_on_stored_questions(spark, odd):
     pairs = {(q.interaction_id, q.organization_id, p.phrase) for q in asked for p in known
              if q.organization_id == p.organization_id and q.question is not None and p.phrase in q.question.lower()}
     assert {tuple(r) for r in mentioned(questions, phrases).collect()} == pairs
+
+
+def test_stretches_of_questions_are_not_broadcast(spark):
+    questions = spark.createDataFrame([(1, 1, "how did total revenue change")], "interaction_id bigint, organization_id bigint, question string")
+    phrases = spark.createDataFrame([(1, "total_revenue"), (1, "revenue")], "organization_id bigint, phrase string")
+    found = mentioned(questions, phrases)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, 1, "revenue")]
