@@ -1,18 +1,17 @@
 """Forecasting many series in one Spark job.
 
 Model choice, seasonal-naive scoring and interval rules are window and aggregate
-expressions over the history table. The model fits run with ``applyInPandas``:
-the history is shuffled by series key, so each group is one bounded series
-(a year of daily points) and thousands of series fit in parallel. A failed fit
-returns a status row instead of failing the job.
+expressions over the history table. For the model fits the history is dealt out by
+series key and sorted, and each task fits many series of equal length at once (see
+``operators.models``). A failed fit returns a status row instead of failing the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +19,8 @@ from . import models
 
 MODELS = ("holt_winters", "sarima", "additive")
 EPS = 2.220446049250313e-16
+POINTS_AT_ONCE = 1_000_000  # of a task's series, read before they are fitted
+SERIES_AT_ONCE = 16  # fitted together; their states fit a processor's cache
 
 FIT_SCHEMA = (
     "metric_id bigint, model string, step int, period date, value double, lower double, upper double, "
@@ -109,49 +110,110 @@ def seasonal_naive_forecast(history: DataFrame, keys=("metric_id",), horizon: in
                         F.date_add("_last", F.col("step")).alias("period"), "value")
 
 
-def _errors(y: np.ndarray, fitted: np.ndarray, horizon: int):
-    ok = ~np.isnan(fitted)
-    yy, ff = y[ok][-horizon:], fitted[ok][-horizon:]
-    if len(yy) == 0:
-        return (None,) * 5
-    e = yy - ff
-    mse = float(np.mean(e * e))
-    mape = float(np.mean(np.abs(e) / np.maximum(np.abs(yy), EPS)) * 100)
-    return float(np.mean(np.abs(e))), mse, float(np.sqrt(mse)), mape, int(len(yy))
-
-
-def _fit_group(pdf: pd.DataFrame, wanted: Sequence[str], horizon: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    metric = int(pdf["metric_id"].iloc[0])
-    y = pdf["value"].to_numpy(dtype=float)
-    dates = pd.to_datetime(pdf["date"])
-    last = dates.iloc[-1]
-    chosen = pdf["model"].iloc[0] if "model" in pdf.columns else None
-    names = [chosen] if "auto" in wanted else list(wanted)
-    rows = []
-    for name in names:
-        try:
-            resid_sd = 0.0
-            if name == "holt_winters":
-                fc, fitted = models.holt_winters(y, horizon)
-            elif name == "sarima":
-                fc, fitted = models.sarima(y, horizon)
-            elif name == "additive":
-                day = ((dates - dates.iloc[0]).dt.days).to_numpy(dtype=float)
-                fc, fitted, resid_sd = models.additive(day, y, horizon)
-            else:
-                raise ValueError(f"unknown model {name}")
-            if not np.all(np.isfinite(fc)):
-                raise ValueError("non-finite forecast")
-            mae, mse, rmse, mape, n_scored = _errors(y, fitted, horizon)
-            for k in range(horizon):
-                half = 1.96 * resid_sd * np.sqrt(1.0 + (k + 1) / max(len(y), 1))
-                rows.append((metric, name, k + 1, (last + pd.Timedelta(days=k + 1)).date(), float(fc[k]),
-                             float(fc[k] - half), float(fc[k] + half), "ok", mae, mse, rmse, mape, n_scored, len(y)))
-        except Exception as exc:  # a failed fit becomes a status row
-            rows.append((metric, name, None, None, None, None, None, f"failed: {exc}",
-                         None, None, None, None, None, len(y)))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")])
+def _errors(y: np.ndarray, fitted: np.ndarray) -> dict[str, np.ndarray]:
+    """Error measures of each row."""
+    e = np.abs(y - fitted)
+    mse = np.mean(e * e, axis=1)
+    return {"mae": np.mean(e, axis=1), "mse": mse, "rmse": np.sqrt(mse), "mape": np.mean(e / np.maximum(np.abs(y), EPS), axis=1) * 100}
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole series from batches that are sorted by series."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= POINTS_AT_ONCE:
+            table = pa.Table.from_batches(held)
+            ids = table["metric_id"].to_numpy()
+            begun = int(np.argmax(ids == ids[-1]))  # of the last series, which may go on
+            if begun:
+                yield table.slice(0, begun)
+            held = table.slice(begun).combine_chunks().to_batches()
+    if any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
+def _alike(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, str | None]]:
+    """(ids, days, values, model) of up to ``SERIES_AT_ONCE`` series with equally many points
+    and the same ``model``, if there is one; days and values have a row for each series."""
+    ids, days, values = (table[c].to_numpy() for c in ("metric_id", "day", "value"))
+    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    lengths = np.diff(np.r_[starts, len(ids)])
+    chosen = table["model"].take(pa.array(starts)).to_numpy() if "model" in table.column_names else np.full(len(starts), None)
+    kinds: dict[tuple, list[int]] = {}
+    for start, n, model in zip(starts, lengths, chosen):
+        kinds.setdefault((n, model), []).append(start)
+    for (n, model), found in kinds.items():
+        for i in range(0, len(found), SERIES_AT_ONCE):
+            first = np.array(found[i : i + SERIES_AT_ONCE])
+            at = first[:, None] + np.arange(n)
+            yield ids[first], days[at].astype(float), values[at], model
+
+
+def _per_series(history: DataFrame, fit: Callable[..., Iterator[dict]], schema: str, *columns: str) -> DataFrame:
+    """Rows that ``fit`` makes of series alike, given as columns of numbers, texts or one value."""
+    types = {c.split()[0]: {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "date": pa.date32(), "string": pa.string()}[c.split()[1]]
+             for c in schema.split(", ")}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_series(batches):
+            made = []
+            for alike in _alike(table):
+                for rows in fit(*alike):
+                    n = len(rows["metric_id"])
+                    made.append(pa.record_batch([
+                        pa.nulls(n, t) if (v := rows.get(c)) is None else pa.repeat(pa.scalar(v, t), n) if np.isscalar(v) else pa.array(v, from_pandas=True).cast(t)
+                        for c, t in types.items()], names=list(types)))
+            yield from pa.Table.from_batches(made).combine_chunks().to_batches(max_chunksize=100_000)
+
+    points = history.select("metric_id", F.unix_date("date").alias("day"), F.col("value").cast("double").alias("value"), *columns)
+    return points.repartition("metric_id").sortWithinPartitions("metric_id", "day").mapInArrow(run, schema)
+
+
+def _each_if_all_fail(fit: Callable, *series: np.ndarray) -> Iterator[tuple[np.ndarray, tuple | Exception]]:
+    """(places, results) of the series fitted together; one by one when that raises an error."""
+    n = len(series[0])
+    try:
+        yield np.arange(n), fit(*series)
+    except (ValueError, ArithmeticError, np.linalg.LinAlgError) as error:
+        if n == 1:
+            yield np.arange(1), error
+            return
+        for i in range(n):
+            for _, result in _each_if_all_fail(fit, *(x[i : i + 1] for x in series)):
+                yield np.array([i]), result
+
+
+def _forecast(model: str, day: np.ndarray, y: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if model == "additive":
+        return models.additive(day, y, horizon)
+    if model not in MODELS:
+        raise ValueError(f"unknown model {model}")
+    return *getattr(models, model)(y, horizon), np.zeros(len(y))
+
+
+def _fit_alike(ids, day, y, chosen, wanted: Sequence[str], horizon: int) -> Iterator[dict]:
+    n = y.shape[1]
+    steps = np.arange(1, horizon + 1)
+    for model in [chosen] if "auto" in wanted else wanted:
+        for at, result in _each_if_all_fail(lambda d, v: _forecast(model, d, v, horizon), day, y):
+            if isinstance(result, Exception):
+                yield {"metric_id": ids[at], "model": model, "status": f"failed: {result}", "n_points": n}
+                continue
+            values, fitted, deviation = result
+            good = np.isfinite(values).all(axis=1)
+            if not good.all():
+                yield {"metric_id": ids[at][~good], "model": model, "status": "failed: non-finite forecast", "n_points": n}
+            if good.any():
+                values, fitted, own = values[good], fitted[good], at[good]
+                scored = np.flatnonzero(~np.isnan(fitted).all(axis=0))[-horizon:]
+                half = 1.96 * deviation[good][:, None] * np.sqrt(1.0 + steps / n)
+                errors = _errors(y[own][:, scored], fitted[:, scored])
+                yield {
+                    "metric_id": np.repeat(ids[own], horizon), "model": model, "step": np.tile(steps, len(own)).astype("int32"),
+                    "period": (day[own, -1:] + steps).astype("int32").ravel(),
+                    "value": values.ravel(), "lower": (values - half).ravel(), "upper": (values + half).ravel(), "status": "ok",
+                    **{name: np.repeat(x, horizon) for name, x in errors.items()}, "n_scored": len(scored), "n_points": n}
 
 
 def fit_models(history: DataFrame, wanted: Sequence[str] = MODELS, horizon: int = 30) -> DataFrame:
@@ -159,42 +221,30 @@ def fit_models(history: DataFrame, wanted: Sequence[str] = MODELS, horizon: int
 
     One row per series, model and step with status ``ok``, or one status row per
     failed fit."""
-    cols = ["metric_id", "date", "value"] + (["model"] if "auto" in wanted else [])
     wanted = list(wanted)
-    return history.select(*cols).groupBy("metric_id").applyInPandas(
-        lambda pdf: _fit_group(pdf, wanted, horizon), FIT_SCHEMA
-    )
+    return _per_series(history, lambda *alike: _fit_alike(*alike, wanted, horizon), FIT_SCHEMA, *(["model"] if "auto" in wanted else []))
 
 
 BACKTEST_SCHEMA = "metric_id bigint, model string, n_train bigint, mae double, rmse double, mape double"
 
 
-def _score_on_held_out(pdf: pd.DataFrame, held_out: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    y, dates = pdf["value"].to_numpy(dtype=float), pd.to_datetime(pdf["date"])
-    m = len(y) - held_out
-    known, actual = y[:m], y[m:]
-    day = (dates - dates.iloc[0]).dt.days.to_numpy()
-    ahead = day[m:] - day[m - 1]  # days from the last known point to each held-out one
+def _score_on_held_out(ids, day, y, _, held_out: int) -> Iterator[dict]:
+    m = y.shape[1] - held_out
+    known, actual = y[:, :m], y[:, m:]
+    ahead = day[:, m:] - day[:, m - 1 : m]  # days from the last known point to each held-out one
 
-    def forecast(model: str) -> np.ndarray:
+    def forecast(model: str, day: np.ndarray, known: np.ndarray, ahead: np.ndarray) -> np.ndarray:
         if model == "naive":
-            return known[m - 7 + np.arange(held_out) % 7]
-        if model == "additive":
-            return models.additive(day[:m].astype(float), known, int(ahead[-1]))[0][ahead - 1]
-        return {"holt_winters": models.holt_winters, "sarima": models.sarima}[model](known, held_out)[0]
+            return known[:, m - 7 + np.arange(held_out) % 7]
+        return _forecast(model, day, known, ahead if model == "additive" else held_out)[0]
 
-    rows = []
     for model in (*MODELS, "naive"):
-        mae = rmse = mape = None
-        try:
-            values = forecast(model)
-            if np.all(np.isfinite(values)):
-                mae, _, rmse, mape, _ = _errors(actual, values, held_out)
-        except (ValueError, ArithmeticError, np.linalg.LinAlgError):
-            pass  # a failed fit has no errors and ranks last
-        rows.append((int(pdf["metric_id"].iloc[0]), model, m, mae, rmse, mape))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+        for at, values in _each_if_all_fail(lambda *x: forecast(model, *x), day[:, :m], known, ahead):
+            errors = {}  # a failed fit has none and ranks last
+            if not isinstance(values, Exception):
+                good = np.isfinite(values).all(axis=1)
+                errors = {name: np.where(good, x, np.nan) for name, x in _errors(actual[at], values).items() if name != "mse"}
+            yield {"metric_id": ids[at], "model": model, "n_train": m, **errors}
 
 
 def backtest(history: DataFrame, held_out: int = 30, least: int = 60) -> DataFrame:
@@ -206,7 +256,7 @@ def backtest(history: DataFrame, held_out: int = 30, least: int = 60) -> DataFra
     placed = history.select("metric_id", "date", "value").withColumn("_back", F.row_number().over(newest)).withColumn(
         "_n", F.count("*").over(Window.partitionBy("metric_id"))).where(F.col("_n") >= least)
     chosen = model_choice(placed.where(F.col("_back") > held_out)).select("metric_id", F.col("model").alias("_chosen"))
-    scores = placed.select("metric_id", "date", "value").groupBy("metric_id").applyInPandas(lambda pdf: _score_on_held_out(pdf, held_out), BACKTEST_SCHEMA)
+    scores = _per_series(placed, lambda *alike: _score_on_held_out(*alike, held_out), BACKTEST_SCHEMA)
     best = Window.partitionBy("metric_id").orderBy(F.col("mae").asc_nulls_last(), "model")
     return scores.join(chosen, "metric_id").select(
         *scores.columns, F.row_number().over(best).alias("rank"), (F.col("model") == F.col("_chosen")).alias("selected"))

@@ -1,9 +1,10 @@
 """Per-series forecasting models in NumPy, fitted inside Spark tasks.
 
 Each function takes one series as a float array in time order (gaps treated as
-consecutive points) and returns (forecast array, fitted one-step values). The
-smoothing and ARMA parameters are chosen by least squares of the one-step errors
-over a parameter grid, evaluated for all grid points at once.
+consecutive points), or several of equal length as the rows of a matrix, and returns
+(forecast array, fitted one-step values) of the same shape. The smoothing and ARMA
+parameters are chosen by least squares of the one-step errors over a parameter grid,
+evaluated for all series and grid points at once.
 
 * Holt-Winters: level, additive trend and additive season (Winters 1960).
 * Seasonal ARIMA(1,1,1)(1,1,1)s by conditional sum of squares (Box and Jenkins 1970).
@@ -20,151 +21,160 @@ import numpy as np
 SMOOTHING_GRID = np.array([0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.98])
 
 
+def _smooth(y: np.ndarray, weights: np.ndarray, season: int) -> tuple[np.ndarray, ...]:
+    """Smooth every row of ``y`` with every row of weights (series or 1, weights, 3).
+
+    Returns squared errors, last level, trend and seasons, each by series and weights, and the
+    one-step forecasts with the first weights. ``season`` 1 means none."""
+    a, b, g = np.moveaxis(weights, -1, 0)
+    a1, b1, g1 = 1 - a, 1 - b, 1 - g
+    shape, n, m = (len(y), weights.shape[1]), y.shape[1], season
+    if m > 1:
+        first, second = y[:, :m].mean(axis=1), y[:, m : 2 * m].mean(axis=1)
+        slope = (second - first) / m
+        centre = (m - 1) / 2.0
+        start = first + slope * (m - 1 - centre)
+        around = y[:, :m] - (first[:, None] + slope[:, None] * (np.arange(m) - centre))
+    else:
+        start, slope, around = y[:, 0], y[:, 1] - y[:, 0], np.zeros((len(y), 1))
+    level, trend = (np.broadcast_to(x[:, None], shape) for x in (start, slope))
+    seasons = [np.broadcast_to(around[:, i, None], shape) for i in range(m)]
+    fitted = np.full(y.shape, np.nan)
+    sse = np.zeros(shape)
+    for t in range(m, n):
+        now, seasonal, line = y[:, t, None], seasons[t % m], level + trend
+        expected = line + seasonal
+        fitted[:, t] = expected[:, 0]
+        error = now - expected
+        sse += error * error
+        risen = a * (now - seasonal) + a1 * line
+        trend = b * (risen - level) + b1 * trend
+        if m > 1:
+            seasons[t % m] = g * (now - risen) + g1 * seasonal
+        level = risen
+    return sse, level, trend, np.stack(seasons, axis=-1), fitted
+
+
 def holt_winters(y: np.ndarray, horizon: int, season: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    n = len(y)
+    rows, n = np.atleast_2d(y), y.shape[-1]
     if n < 2:
         raise ValueError("need at least 2 points")
-    seasonal = n >= 2 * season
-    if seasonal:
-        grid = np.array(list(itertools.product(SMOOTHING_GRID, SMOOTHING_GRID, SMOOTHING_GRID)))
-    else:
-        grid = np.array([(a, b, 0.0) for a in SMOOTHING_GRID for b in SMOOTHING_GRID])
-    a, b, g = grid[:, 0], grid[:, 1], grid[:, 2]
-    k = len(grid)
-    if seasonal:
-        m = season
-        first, second = y[:m].mean(), y[m : 2 * m].mean()
-        trend0 = (second - first) / m
-        centre = (m - 1) / 2.0
-        seas0 = y[:m] - (first + trend0 * (np.arange(m) - centre))
-        level = np.full(k, first + trend0 * (m - 1 - centre))
-        trend = np.full(k, trend0)
-        seas = np.tile(seas0, (k, 1))
-        start = m
-    else:
-        m = 1
-        level = np.full(k, y[0])
-        trend = np.full(k, y[1] - y[0])
-        seas = np.zeros((k, 1))
-        start = 1
-    fitted = np.full((k, n), np.nan)
-    sse = np.zeros(k)
-    for t in range(start, n):
-        s_idx = t % m
-        pred = level + trend + seas[:, s_idx]
-        fitted[:, t] = pred
-        err = y[t] - pred
-        sse += err * err
-        new_level = a * (y[t] - seas[:, s_idx]) + (1 - a) * (level + trend)
-        trend = b * (new_level - level) + (1 - b) * trend
-        if seasonal:
-            seas[:, s_idx] = g * (y[t] - new_level) + (1 - g) * seas[:, s_idx]
-        level = new_level
-    best = int(np.argmin(sse))
+    m = season if n >= 2 * season else 1
+    grid = np.array(list(itertools.product(SMOOTHING_GRID, SMOOTHING_GRID, SMOOTHING_GRID if m > 1 else [0.0])))
+    best = grid[np.argmin(_smooth(rows, grid[None], m)[0], axis=1)]
+    _, level, trend, seasons, fitted = _smooth(rows, best[:, None], m)
     steps = np.arange(1, horizon + 1)
-    season_part = seas[best, (n - 1 + steps) % m] if seasonal else 0.0
-    forecast = level[best] + steps * trend[best] + season_part
-    return forecast, fitted[best]
+    forecast = level + steps * trend + (seasons[:, 0, (n - 1 + steps) % m] if m > 1 else 0.0)
+    return forecast.reshape(*y.shape[:-1], horizon), fitted.reshape(y.shape)
 
 
 ARMA_GRID = np.array([-0.8, -0.4, 0.0, 0.4, 0.8])
 
 
+def _total(x: list[np.ndarray]) -> np.ndarray:
+    return ((x[0] + x[1]) + (x[2] + x[3])) + ((x[4] + x[5]) + (x[6] + x[7]))
+
+
 def _arma_residuals(w: np.ndarray, params: np.ndarray, s: int) -> tuple[np.ndarray, np.ndarray]:
-    """One-step residuals of (1 - p B)(1 - P B^s) w = (1 + q B)(1 + Q B^s) e for all
-    parameter rows at once; returns (sse, residual matrix)."""
-    p, q, P, Q = params[:, 0], params[:, 1], params[:, 2], params[:, 3]
-    k, n = len(params), len(w)
-    e = np.zeros((k, n))
+    """One-step residuals of (1 - p B)(1 - P B^s) w = (1 + q B)(1 + Q B^s) e for every row of
+    ``w`` and every row of parameters (series or 1, parameters, 4).
+
+    Returns their squares' sums by series and parameters, and the residuals with the first
+    parameters."""
+    p, q, P, Q = np.moveaxis(params, -1, 0)
+    pP, qQ = p * P, q * Q
+    n, none = w.shape[1], np.zeros((len(w), params.shape[1]))
+    last = [none] * (s + 2)  # residuals of the last s + 1 points, by point
+    first = np.zeros(w.shape)
+    sums = [none.copy() for _ in range(9)]  # eight partial sums and the rest round less than one
     for t in range(n):
-        ar = p * (w[t - 1] if t >= 1 else 0.0)
-        if s:
-            ar = ar + P * (w[t - s] if t >= s else 0.0) - p * P * (w[t - s - 1] if t >= s + 1 else 0.0)
-        ma = q * (e[:, t - 1] if t >= 1 else 0.0)
-        if s:
-            ma = ma + Q * (e[:, t - s] if t >= s else 0.0) + q * Q * (e[:, t - s - 1] if t >= s + 1 else 0.0)
-        e[:, t] = w[t] - ar - ma
-    return (e * e).sum(axis=1), e
+        ar = p * w[:, t - 1, None] if t >= 1 else 0.0
+        ma = q * last[(t - 1) % (s + 2)]
+        if s and t >= s:
+            ar = ar + P * w[:, t - s, None]
+            ma += Q * last[(t - s) % (s + 2)]
+        if s and t >= s + 1:
+            ar -= pP * w[:, t - s - 1, None]
+            ma += qQ * last[(t - s - 1) % (s + 2)]
+        last[t % (s + 2)] = e = w[:, t, None] - ar - ma
+        first[:, t] = e[:, 0]
+        if t < n - n % 8:
+            sums[t % 8] += e * e
+        else:
+            if t == n - n % 8:
+                sums[8] = _total(sums)
+            sums[8] += e * e
+    return (sums[8] if n % 8 else _total(sums)), first
 
 
 def sarima(y: np.ndarray, horizon: int, season: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    n = len(y)
+    rows, n = np.atleast_2d(y), y.shape[-1]
     if n < 3:
         raise ValueError("need at least 3 points")
     s = season if n >= 2 * season else 0
-    d1 = np.diff(y)
-    drift = 0.0 if s else d1.mean()  # seasonal differences have none left
-    w = d1[s:] - d1[:-s] if s else d1 - drift
-    if s:
-        grid = np.array(list(itertools.product(ARMA_GRID, ARMA_GRID, ARMA_GRID, ARMA_GRID)))
-    else:
-        grid = np.array([(p, q, 0.0, 0.0) for p in ARMA_GRID for q in ARMA_GRID])
-    sse, e = _arma_residuals(w, grid, s)
-    best = int(np.argmin(sse))
-    p, q, P, Q = grid[best]
-    eb = e[best]
-    wf = list(w)
-    ef = list(eb)
-    for _ in range(horizon):
-        t = len(wf)
-        ar = p * wf[t - 1] if t >= 1 else 0.0
-        ma = q * ef[t - 1] if t >= 1 else 0.0
-        if s:
-            ar += P * (wf[t - s] if t >= s else 0.0) - p * P * (wf[t - s - 1] if t >= s + 1 else 0.0)
-            ma += Q * (ef[t - s] if t >= s else 0.0) + q * Q * (ef[t - s - 1] if t >= s + 1 else 0.0)
-        wf.append(ar + ma)
-        ef.append(0.0)
-    future_w = np.array(wf[len(w):])
-    hist = list(y)
-    for wt in future_w:
-        t = len(hist)
-        val = hist[t - 1] + wt + drift
+    d1 = np.diff(rows)
+    drift = np.zeros(len(rows)) if s else d1.mean(axis=1)  # seasonal differences have none left
+    w = d1[:, s:] - d1[:, :-s] if s else d1 - drift[:, None]
+    seasonal = ARMA_GRID if s else [0.0]
+    grid = np.array(list(itertools.product(ARMA_GRID, ARMA_GRID, seasonal, seasonal)))
+    best = grid[np.argmin(_arma_residuals(w, grid[None], s)[0], axis=1)]
+    e = _arma_residuals(w, best[:, None], s)[1]
+    p, q, P, Q = best.T
+    known = w.shape[1]
+    w, ahead = (np.concatenate([x, np.zeros((len(rows), horizon))], axis=1) for x in (w, e))
+    values = np.concatenate([rows, np.zeros((len(rows), horizon))], axis=1)
+    for k in range(horizon):
+        t, i = known + k, n + k
+        w[:, t] = p * w[:, t - 1] + q * ahead[:, t - 1]
+        values[:, i] = values[:, i - 1] + drift
         if s:
-            val += hist[t - s] - hist[t - s - 1]
-        hist.append(val)
-    forecast = np.array(hist[n:])
-    offset = 1 + s
-    fitted = np.full(n, np.nan)
-    fitted[offset:] = y[offset:] - eb[: n - offset]
-    return forecast, fitted
+            for lag, ar, ma in ((s, P, Q), (s + 1, -p * P, q * Q)):
+                if t >= lag:
+                    w[:, t] += ar * w[:, t - lag] + ma * ahead[:, t - lag]
+            values[:, i] += values[:, i - s] - values[:, i - s - 1]
+        values[:, i] += w[:, t]
+    fitted = np.full(rows.shape, np.nan)
+    fitted[:, 1 + s :] = rows[:, 1 + s :] - e
+    return values[:, n:].reshape(*y.shape[:-1], horizon), fitted.reshape(y.shape)
 
 
 YEARLY_ORDER = 10
 
 
-def _design(t: np.ndarray, changepoints: np.ndarray, periods: list[tuple[float, int]]) -> np.ndarray:
-    cols = [np.ones_like(t), t]
-    cols += [np.maximum(t - c, 0.0) for c in changepoints]
-    for period, order in periods:
-        for j in range(1, order + 1):
-            arg = 2 * np.pi * j * t / period
-            cols += [np.sin(arg), np.cos(arg)]
-    return np.column_stack(cols)
+def _design(t: np.ndarray, changepoints: np.ndarray, periods: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    """(series, points, terms) of the times ``t`` (series, points)."""
+    waves = [2 * np.pi * j * t / period[:, None] for period, order in periods for j in range(1, order + 1)]
+    cols = [np.ones_like(t), t, *(np.maximum(t - c[:, None], 0.0) for c in changepoints.T)]
+    return np.stack([*cols, *(f(x) for x in waves for f in (np.sin, np.cos))], axis=-1)
 
 
-def additive(day: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int = 25, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray, float]:
+def additive(day: np.ndarray, y: np.ndarray, horizon: int | np.ndarray, n_changepoints: int = 25, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forecast on real day numbers; returns (forecast, fitted, residual sd).
 
-    The yearly terms are fitted at every length of history. The less of a year it covers, the
-    more they shrink, as a short history cannot tell them from its trend.
+    ``horizon`` is a number of days, or the days after the last point to forecast, by series. The
+    yearly terms are fitted at every length of history. The less of a year it covers, the more
+    they shrink, as a short history cannot tell them from its trend.
     """
-    n = len(y)
+    rows, days, n = np.atleast_2d(y), np.atleast_2d(day), y.shape[-1]
     if n < 2:
         raise ValueError("need at least 2 points")
-    t0 = day[0]
-    span = max(day[-1] - t0, 1.0)
-    t = (day - t0) / span
+    t0 = days[:, :1]
+    span = np.maximum(days[:, -1:] - t0, 1.0)
+    t = (days - t0) / span
     k = min(n_changepoints, max(n - 2, 0))
-    cps = np.quantile(t[: max(int(0.8 * n), 1)], np.linspace(0, 1, k + 2)[1:-1]) if k else np.array([])
-    periods = [(7.0 / span, 3), (365.25 / span, YEARLY_ORDER)]
+    cps = np.quantile(t[:, : max(int(0.8 * n), 1)], np.linspace(0, 1, k + 2)[1:-1], axis=1).T if k else np.empty((len(rows), 0))
+    periods = [(7.0 / span[:, 0], 3), (365.25 / span[:, 0], YEARLY_ORDER)]
     X = _design(t, cps, periods)
-    scale = max(np.abs(y).max(), 1.0)
-    penalty = np.full(X.shape[1], ridge * n)
-    penalty[:2] = 0.0
-    penalty[-2 * YEARLY_ORDER:] *= max(365.25 / span, 1.0) ** 6
-    beta = np.linalg.solve(X.T @ X + np.diag(penalty) + 1e-9 * np.eye(X.shape[1]), X.T @ (y / scale)) * scale
-    fitted = X @ beta
-    future = (day[-1] + np.arange(1, horizon + 1) - t0) / span
-    forecast = _design(future, cps, periods) @ beta
-    resid_sd = float(np.std(y - fitted)) if n > 2 else 0.0
-    return forecast, fitted, resid_sd
+    scale = np.maximum(np.abs(rows).max(axis=1), 1.0)[:, None]
+    penalty = np.full((len(rows), X.shape[2]), ridge * n)
+    penalty[:, :2] = 0.0
+    penalty[:, -2 * YEARLY_ORDER :] *= np.maximum(365.25 / span, 1.0) ** 6
+    normal = X.transpose(0, 2, 1) @ X
+    at = np.arange(X.shape[2])
+    normal[:, at, at] += penalty + 1e-9
+    beta = np.linalg.solve(normal, X.transpose(0, 2, 1) @ (rows / scale)[..., None]) * scale[..., None]
+    fitted = (X @ beta)[..., 0]
+    ahead = np.arange(1, horizon + 1) if np.isscalar(horizon) else np.atleast_2d(horizon)
+    forecast = (_design((days[:, -1:] + ahead - t0) / span, cps, periods) @ beta)[..., 0]
+    resid_sd = np.std(rows - fitted, axis=1) if n > 2 else np.zeros(len(rows))
+    return forecast.reshape(*y.shape[:-1], -1), fitted.reshape(y.shape), resid_sd.reshape(y.shape[:-1])

@@ -57,3 +57,15 @@ def test_seasonal_fit_beats_naive_on_held_out_points():
     fc, _ = models.holt_winters(train, 20)
     naive = np.full(20, train[-1])
     assert np.mean(np.abs(fc - test)) < np.mean(np.abs(naive - test))
+
+
+@pytest.mark.parametrize("n", [5, 14, 24, 40, 130])
+def test_series_fitted_together_are_as_if_alone(n):
+    rng = np.random.default_rng(n)
+    y = rng.poisson(20, (6, n)).astype(float)
+    day = np.sort(np.stack([rng.choice(200, n, replace=False) for _ in y]), axis=1).astype(float)
+    for fit in (lambda d, v: models.holt_winters(v, 30), lambda d, v: models.sarima(v, 30), lambda d, v: models.additive(d, v, 30)):
+        together = fit(day, y)
+        for i in range(len(y)):
+            for many, one in zip(together, fit(day[i], y[i])):
+                assert np.allclose(many[i], one, rtol=1e-9, atol=1e-9, equal_nan=True)
