@@ -185,8 +185,9 @@ def onboard_sources(spark: SparkSession, base: str, out: str | None = None) -> D
         "source_id", "date_column", "date_valid", "metric", "calculation", "value"), f"{out}/proposals")
     accepted = proposed_catalog(found.where("date_valid and value is not null"))
     sinks.write_snapshot(spark, sinks.upsert(load(spark, base, "metric_catalog"), accepted, ["metric_id"]), f"{out}/metric_catalog")
-    own = facts.join(srcs.select("source_id"), "source_id", "left_semi").select(facts.columns)
-    sinks.write_snapshot(spark, profile_columns(own, ["source_id"]), f"{out}/profile")
+    # Joined before (as Spark also moves a semi join), the rows of a source would be counted in one task.
+    profile = profile_columns(facts, ["source_id"]).join(srcs.select("source_id").distinct(), "source_id")
+    sinks.write_snapshot(spark, profile, f"{out}/profile")
     problem = F.when(F.col("date_valid").isNull(), "no rows").when(~F.col("date_valid"), "date column is not complete enough")
     sinks.write_snapshot(spark, checked.select("source_id", "date_column", problem.alias("problem")).where("problem is not null"), f"{out}/problems")
     return found
