@@ -21,6 +21,7 @@ MODELS = ("holt_winters", "sarima", "additive")
 EPS = 2.220446049250313e-16
 POINTS_AT_ONCE = 1_000_000  # of a task's series, read before they are fitted
 SERIES_AT_ONCE = 16  # fitted together; their states fit a processor's cache
+TASKS_PER_CORE = 3  # fits take long for few bytes, by which Spark would leave them to a few tasks
 
 FIT_SCHEMA = (
     "metric_id bigint, model string, step int, period date, value double, lower double, upper double, "
@@ -167,7 +168,8 @@ def _per_series(history: DataFrame, fit: Callable[..., Iterator[dict]], schema:
             yield from pa.Table.from_batches(made).combine_chunks().to_batches(max_chunksize=100_000)
 
     points = history.select("metric_id", F.unix_date("date").alias("day"), F.col("value").cast("double").alias("value"), *columns)
-    return points.repartition("metric_id").sortWithinPartitions("metric_id", "day").mapInArrow(run, schema)
+    tasks = TASKS_PER_CORE * history.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(tasks, "metric_id").sortWithinPartitions("metric_id", "day").mapInArrow(run, schema)
 
 
 def _each_if_all_fail(fit: Callable, *series: np.ndarray) -> Iterator[tuple[np.ndarray, tuple | Exception]]:

@@ -27,7 +27,7 @@ def _smooth(y: np.ndarray, weights: np.ndarray, season: int) -> tuple[np.ndarray
     Returns squared errors, last level, trend and seasons, each by series and weights, and the
     one-step forecasts with the first weights. ``season`` 1 means none."""
     a, b, g = np.moveaxis(weights, -1, 0)
-    a1, b1, g1 = 1 - a, 1 - b, 1 - g
+    by_trend, by_season = a * b, (1 - a) * g
     shape, n, m = (len(y), weights.shape[1]), y.shape[1], season
     if m > 1:
         first, second = y[:, :m].mean(axis=1), y[:, m : 2 * m].mean(axis=1)
@@ -37,21 +37,21 @@ def _smooth(y: np.ndarray, weights: np.ndarray, season: int) -> tuple[np.ndarray
         around = y[:, :m] - (first[:, None] + slope[:, None] * (np.arange(m) - centre))
     else:
         start, slope, around = y[:, 0], y[:, 1] - y[:, 0], np.zeros((len(y), 1))
-    level, trend = (np.broadcast_to(x[:, None], shape) for x in (start, slope))
-    seasons = [np.broadcast_to(around[:, i, None], shape) for i in range(m)]
+    level, trend = (np.repeat(x[:, None], shape[1], axis=1) for x in (start, slope))
+    seasons = [np.repeat(around[:, i, None], shape[1], axis=1) for i in range(m)]
     fitted = np.full(y.shape, np.nan)
-    sse = np.zeros(shape)
-    for t in range(m, n):
-        now, seasonal, line = y[:, t, None], seasons[t % m], level + trend
-        expected = line + seasonal
-        fitted[:, t] = expected[:, 0]
-        error = now - expected
-        sse += error * error
-        risen = a * (now - seasonal) + a1 * line
-        trend = b * (risen - level) + b1 * trend
+    sse, error, part = np.zeros(shape), np.empty(shape), np.empty(shape)
+    for t in range(m, n):  # each state moves by its share of the error, in place
+        seasonal = seasons[t % m]
+        level += trend
+        np.add(level, seasonal, out=error)
+        fitted[:, t] = error[:, 0]
+        np.subtract(y[:, t, None], error, out=error)
+        sse += np.multiply(error, error, out=part)
+        level += np.multiply(error, a, out=part)
+        trend += np.multiply(error, by_trend, out=part)
         if m > 1:
-            seasons[t % m] = g * (now - risen) + g1 * seasonal
-        level = risen
+            seasonal += np.multiply(error, by_season, out=part)
     return sse, level, trend, np.stack(seasons, axis=-1), fitted
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from kpiloom.operators import forecast as FC
 from kpiloom.plans import forecast
@@ -46,6 +47,11 @@ def test_held_out_points_change_no_forecast(spark):
         assert got[1, model].selected == got[2, model].selected
 
 
+def test_short_histories_are_fitted_by_many_tasks(spark):
+    fits = FC.fit_models(points(spark, {i: [(d, i + d) for d in range(20)] for i in range(60)}), ["holt_winters"])
+    assert fits.select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.fixture(scope="module")
 def year_ahead(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("snapshots")
