@@ -52,6 +52,15 @@ def test_short_histories_are_fitted_by_many_tasks(spark):
     assert fits.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_accuracy_sorts_each_history_once(spark):
+    series = {1: [(d, d * d) for d in range(50)], 2: [(d, d % 7) for d in range(9)], 3: [(d, 1) for d in range(7)]}
+    got = FC.seasonal_naive_accuracy(points(spark, series))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Sort [metric_id") == 1
+    rows = {r.metric_id: r for r in got.collect()}
+    assert {i: r.n_scored for i, r in rows.items()} == {1: 30, 2: 2} and rows[2].mae == 0
+    assert math.isclose(rows[1].mae, sum(d * d - (d - 7) ** 2 for d in range(20, 50)) / 30)
+
+
 @pytest.fixture(scope="module")
 def year_ahead(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("snapshots")
