@@ -68,10 +68,10 @@ def model_choice(history: DataFrame, keys: Sequence[str] = ("metric_id",), order
 def seasonal_naive_accuracy(history: DataFrame, keys=("metric_id",), horizon: int = 30, season: int = 7) -> DataFrame:
     """In-sample errors of the fit f(t) = v(t - season) on the last min(h, n - season) points."""
     keys = list(keys)
-    w = _w(keys)
-    h = history.withColumn("_f", F.lag("value", season).over(w)).withColumn("_rn", F.row_number().over(w)).withColumn(
+    w = _w(keys, F.col("date").desc())
+    h = history.withColumn("_f", F.lead("value", season).over(w)).withColumn("_rd", F.row_number().over(w)).withColumn(
         "_n", F.count("*").over(Window.partitionBy(*keys)))
-    scored = h.where(F.col("_f").isNotNull() & (F.col("_rn") > F.greatest(F.col("_n") - horizon, F.lit(season))))
+    scored = h.where(F.col("_f").isNotNull() & (F.col("_rd") <= F.least(F.lit(horizon), F.col("_n") - season)))
     e = F.col("value") - F.col("_f")
     agg = scored.groupBy(*keys).agg(
         F.count("*").alias("n_scored"), F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"),
