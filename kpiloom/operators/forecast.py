@@ -19,8 +19,8 @@ from . import models
 
 MODELS = ("holt_winters", "sarima", "additive")
 EPS = 2.220446049250313e-16
-POINTS_AT_ONCE = 1_000_000  # of a task's series, read before they are fitted
-SERIES_AT_ONCE = 16  # fitted together; their states fit a processor's cache
+POINTS_AT_ONCE = 2_000_000  # of a task's series, read before they are fitted
+SERIES_AT_ONCE = 32  # fitted together; their states fit a processor's cache
 TASKS_PER_CORE = 3  # fits take long for few bytes, by which Spark would leave them to a few tasks
 
 FIT_SCHEMA = (
@@ -33,28 +33,30 @@ def _w(keys, order="date"):
     return Window.partitionBy(*keys).orderBy(order)
 
 
-def model_choice(history: DataFrame, keys: Sequence[str] = ("metric_id",), order: str = "date") -> DataFrame:
-    """n, seasonal and stationary tests and the chosen model per series.
+def _dealt(history: DataFrame, keys: Sequence[str] = ("metric_id",)) -> DataFrame:
+    """The series, each whole in one of a few tasks per core."""
+    return history.repartition(TASKS_PER_CORE * history.sparkSession.sparkContext.defaultParallelism, *keys)
 
-    seasonal: n >= 14 and |sum v(t) v(t+7)| > 0.7; stationary: n < 10, or the sample
-    deviations of the trailing 3-point means and 3-point deviations (points 3..n)
-    are both below 0.1 x the population deviation."""
-    keys = list(keys)
-    w = _w(keys, order)
+
+def _with_neighbours(history: DataFrame, w: Window, value: str) -> DataFrame:
+    """The value 7 points on, and mean and deviation of the last 3 points, of every point."""
     trailing = w.rowsBetween(-2, 0)
-    h = (
-        history.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_lead7", F.lead("value", 7).over(w))
-        .withColumn("_m3", F.avg("value").over(trailing))
-        .withColumn("_s3", F.stddev_samp("value").over(trailing))
-    )
-    agg = h.groupBy(*keys).agg(
-        F.count("value").alias("n"),
-        F.sum(F.col("value") * F.col("_lead7")).alias("_lag7"),
-        F.stddev_pop("value").alias("_sd"),
-        F.stddev_samp(F.when(F.col("_rn") >= 3, F.col("_m3"))).alias("_sd_m"),
-        F.stddev_samp(F.when(F.col("_rn") >= 3, F.col("_s3"))).alias("_sd_s"),
+    return (
+        history.withColumn("_lead7", F.lead(value, 7).over(w))
+        .withColumn("_m3", F.avg(value).over(trailing))
+        .withColumn("_s3", F.stddev_samp(value).over(trailing))
     )
+
+
+def _traits(value: str, whole: F.Column) -> dict[str, F.Column]:
+    """What the model choice depends on, as aggregates of a series; ``whole`` holds for points with 3 trailing ones."""
+    return {
+        "n": F.count(value), "_lag7": F.sum(F.col(value) * F.col("_lead7")), "_sd": F.stddev_pop(value),
+        "_sd_m": F.stddev_samp(F.when(whole, F.col("_m3"))), "_sd_s": F.stddev_samp(F.when(whole, F.col("_s3"))),
+    }
+
+
+def _choice(traits: DataFrame, *kept: str) -> DataFrame:
     seasonal = (F.col("n") >= 14) & F.coalesce(F.abs("_lag7") > 0.7, F.lit(False))
     calm = F.coalesce((F.col("_sd_m") < 0.1 * F.col("_sd")) & (F.col("_sd_s") < 0.1 * F.col("_sd")), F.lit(False))
     stationary = (F.col("n") < 10) | calm
@@ -62,7 +64,20 @@ def model_choice(history: DataFrame, keys: Sequence[str] = ("metric_id",), order
         F.when(F.col("n") < 30, "holt_winters").when(F.col("seasonal") & (F.col("n") >= 60), "additive")
         .when(F.col("stationary"), "sarima").otherwise("holt_winters")
     )
-    return agg.select(*keys, "n", seasonal.alias("seasonal"), stationary.alias("stationary")).withColumn("model", model)
+    return traits.select(*kept, "n", seasonal.alias("seasonal"), stationary.alias("stationary")).withColumn("model", model)
+
+
+def model_choice(history: DataFrame, keys: Sequence[str] = ("metric_id",), order: str = "date") -> DataFrame:
+    """n, seasonal and stationary tests and the chosen model per series.
+
+    seasonal: n >= 14 and |sum v(t) v(t+7)| > 0.7; stationary: n < 10, or the sample
+    deviations of the trailing 3-point means and 3-point deviations (points 3..n)
+    are both below 0.1 x the population deviation."""
+    keys = list(keys)
+    w = _w(keys, order)
+    h = _with_neighbours(history.withColumn("_rn", F.row_number().over(w)), w, "value")
+    agg = h.groupBy(*keys).agg(*[trait.alias(name) for name, trait in _traits("value", F.col("_rn") >= 3).items()])
+    return _choice(agg, *keys)
 
 
 def seasonal_naive_accuracy(history: DataFrame, keys=("metric_id",), horizon: int = 30, season: int = 7) -> DataFrame:
@@ -150,9 +165,9 @@ def _alike(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
             yield ids[first], days[at].astype(float), values[at], model
 
 
-def _per_series(history: DataFrame, fit: Callable[..., Iterator[dict]], schema: str, *columns: str) -> DataFrame:
+def _per_series(dealt: DataFrame, fit: Callable[..., Iterator[dict]], schema: str, *columns: str) -> DataFrame:
     """Rows that ``fit`` makes of series alike, given as columns of numbers, texts or one value."""
-    types = {c.split()[0]: {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "date": pa.date32(), "string": pa.string()}[c.split()[1]]
+    types = {c.split()[0]: {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "date": pa.date32(), "string": pa.string(), "boolean": pa.bool_()}[c.split()[1]]
              for c in schema.split(", ")}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +181,9 @@ def _per_series(history: DataFrame, fit: Callable[..., Iterator[dict]], schema:
                         for c, t in types.items()], names=list(types)))
             yield from pa.Table.from_batches(made).combine_chunks().to_batches(max_chunksize=100_000)
 
-    points = history.select("metric_id", F.unix_date("date").alias("day"), F.col("value").cast("double").alias("value"), *columns)
-    tasks = TASKS_PER_CORE * history.sparkSession.sparkContext.defaultParallelism
-    return points.repartition(tasks, "metric_id").sortWithinPartitions("metric_id", "day").mapInArrow(run, schema)
+    points = dealt.sortWithinPartitions("metric_id", "date").select(
+        "metric_id", F.unix_date("date").alias("day"), F.col("value").cast("double").alias("value"), *columns)
+    return points.mapInArrow(run, schema)
 
 
 def _each_if_all_fail(fit: Callable, *series: np.ndarray) -> Iterator[tuple[np.ndarray, tuple | Exception]]:
@@ -223,13 +238,15 @@ def fit_models(history: DataFrame, wanted: Sequence[str] = MODELS, horizon: int
     One row per series, model and step with status ``ok``, or one status row per
     failed fit."""
     wanted = list(wanted)
-    return _per_series(history, lambda *alike: _fit_alike(*alike, wanted, horizon), FIT_SCHEMA, *(["model"] if "auto" in wanted else []))
+    columns = ["model"] if "auto" in wanted else []
+    dealt = _dealt(history.select("metric_id", "date", "value", *columns))
+    return _per_series(dealt, lambda *alike: _fit_alike(*alike, wanted, horizon), FIT_SCHEMA, *columns)
 
 
-BACKTEST_SCHEMA = "metric_id bigint, model string, n_train bigint, mae double, rmse double, mape double"
+BACKTEST_SCHEMA = "metric_id bigint, model string, n_train bigint, mae double, rmse double, mape double, selected boolean"
 
 
-def _score_on_held_out(ids, day, y, _, held_out: int) -> Iterator[dict]:
+def _score_on_held_out(ids, day, y, chosen, held_out: int) -> Iterator[dict]:
     m = y.shape[1] - held_out
     known, actual = y[:, :m], y[:, m:]
     ahead = day[:, m:] - day[:, m - 1 : m]  # days from the last known point to each held-out one
@@ -245,7 +262,7 @@ def _score_on_held_out(ids, day, y, _, held_out: int) -> Iterator[dict]:
             if not isinstance(values, Exception):
                 good = np.isfinite(values).all(axis=1)
                 errors = {name: np.where(good, x, np.nan) for name, x in _errors(actual[at], values).items() if name != "mse"}
-            yield {"metric_id": ids[at], "model": model, "n_train": m, **errors}
+            yield {"metric_id": ids[at], "model": model, "n_train": m, "selected": model == chosen, **errors}
 
 
 def backtest(history: DataFrame, held_out: int = 30, least: int = 60) -> DataFrame:
@@ -253,11 +270,13 @@ def backtest(history: DataFrame, held_out: int = 30, least: int = 60) -> DataFra
 
     The models see the points before only, and so does the model choice marked as ``selected``.
     Series of fewer than ``least`` points are left out. Failed fits have NULL errors."""
-    newest = Window.partitionBy("metric_id").orderBy(F.col("date").desc())
-    placed = history.select("metric_id", "date", "value").withColumn("_back", F.row_number().over(newest)).withColumn(
-        "_n", F.count("*").over(Window.partitionBy("metric_id"))).where(F.col("_n") >= least)
-    chosen = model_choice(placed.where(F.col("_back") > held_out)).select("metric_id", F.col("model").alias("_chosen"))
-    scores = _per_series(placed, lambda *alike: _score_on_held_out(*alike, held_out), BACKTEST_SCHEMA)
+    series, in_order = Window.partitionBy("metric_id"), _w(["metric_id"])
+    placed = _dealt(history.select("metric_id", "date", "value").where("metric_id is not null")).withColumn(
+        "_rn", F.row_number().over(in_order)).withColumn("_n", F.count("*").over(series)).where(F.col("_n") >= least)
+    known = F.col("_rn") <= F.col("_n") - held_out
+    seen = _with_neighbours(placed.withColumn("_seen", F.when(known, F.col("value"))), in_order, "_seen")
+    traits = _traits("_seen", known & (F.col("_rn") >= 3))
+    chosen = _choice(seen.withColumns({name: trait.over(series) for name, trait in traits.items()}), "metric_id", "date", "value")
+    scores = _per_series(chosen, lambda *alike: _score_on_held_out(*alike, held_out), BACKTEST_SCHEMA, "model")
     best = Window.partitionBy("metric_id").orderBy(F.col("mae").asc_nulls_last(), "model")
-    return scores.join(chosen, "metric_id").select(
-        *scores.columns, F.row_number().over(best).alias("rank"), (F.col("model") == F.col("_chosen")).alias("selected"))
+    return scores.select(*[c for c in scores.columns if c != "selected"], F.row_number().over(best).alias("rank"), "selected")

@@ -107,6 +107,46 @@ def _arma_residuals(w: np.ndarray, params: np.ndarray, s: int) -> tuple[np.ndarr
     return (sums[8] if n % 8 else _total(sums)), first
 
 
+def _grid_errors(w: np.ndarray, s: int) -> np.ndarray:
+    """Sums of squared one-step residuals of every row of ``w`` by series and point of the seasonal grid.
+
+    The factors of the model are applied one after another, each only for the parameters met
+    so far, so that the whole grid takes part in the last recursion alone."""
+    k, (rows, n) = len(ARMA_GRID), w.shape
+    by = ARMA_GRID[:, None]
+
+    def differ(x: np.ndarray, lag: int) -> np.ndarray:  # (points, parameters, series) less each share of the lagged ones
+        out = np.repeat(x[:, :, None], k, axis=2)
+        out[lag:] -= by * x[:-lag, :, None]
+        return out.reshape(n, -1, rows)
+
+    ar = differ(differ(w.T[:, None], 1), s)  # by p, P
+    seasonal = [np.zeros((k * k, k, rows)) for _ in range(s)]  # by p, P and Q, for the last s points
+    error, part, sums = (np.zeros((k, k**3 * rows)) for _ in range(3))  # by q, then p, P, Q
+    for t in range(n):
+        now = seasonal[t % s]
+        now *= -by
+        now += ar[t][:, None]
+        error *= -by
+        error += now.ravel()
+        sums += np.multiply(error, error, out=part)
+    return sums.reshape(k, k, k * k, rows).transpose(3, 1, 0, 2).reshape(rows, -1)
+
+
+def _best_arma(w: np.ndarray, grid: np.ndarray, s: int) -> np.ndarray:
+    """The parameters of least squared residuals for every row of ``w``."""
+    if not s:
+        return grid[np.argmin(_arma_residuals(w, grid[None], s)[0], axis=1)]
+    sums = _grid_errors(w, s)
+    best = np.argmin(sums, axis=1)
+    # Where rounding could decide, as for constants and lines, the residuals themselves are compared.
+    margin = 1e-9 * sums.min(axis=1) + 1e-15 * (w * w).sum(axis=1)
+    clear = np.isfinite(sums).all(axis=1) & ((sums <= (sums.min(axis=1) + margin)[:, None]).sum(axis=1) == 1)
+    if not clear.all():
+        best[~clear] = np.argmin(_arma_residuals(w[~clear], grid[None], s)[0], axis=1)
+    return grid[best]
+
+
 def sarima(y: np.ndarray, horizon: int, season: int = 12) -> tuple[np.ndarray, np.ndarray]:
     rows, n = np.atleast_2d(y), y.shape[-1]
     if n < 3:
@@ -117,7 +157,7 @@ def sarima(y: np.ndarray, horizon: int, season: int = 12) -> tuple[np.ndarray, n
     w = d1[:, s:] - d1[:, :-s] if s else d1 - drift[:, None]
     seasonal = ARMA_GRID if s else [0.0]
     grid = np.array(list(itertools.product(ARMA_GRID, ARMA_GRID, seasonal, seasonal)))
-    best = grid[np.argmin(_arma_residuals(w, grid[None], s)[0], axis=1)]
+    best = _best_arma(w, grid, s)
     e = _arma_residuals(w, best[:, None], s)[1]
     p, q, P, Q = best.T
     known = w.shape[1]

@@ -47,6 +47,11 @@ def test_held_out_points_change_no_forecast(spark):
         assert got[1, model].selected == got[2, model].selected
 
 
+def test_backtest_reads_and_sorts_the_histories_once(spark):
+    plan = FC.backtest(points(spark, {1: [(d, d) for d in range(60)]}))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ") == 1 and plan.count("Sort [metric_id#") == 2  # the second ranks the models
+
+
 def test_short_histories_are_fitted_by_many_tasks(spark):
     fits = FC.fit_models(points(spark, {i: [(d, i + d) for d in range(20)] for i in range(60)}), ["holt_winters"])
     assert fits.select(F.spark_partition_id()).distinct().count() > 4

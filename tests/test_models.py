@@ -1,5 +1,7 @@
 """Forecast laws: planted structure is recovered and continued."""
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -69,3 +71,9 @@ def test_series_fitted_together_are_as_if_alone(n):
         for i in range(len(y)):
             for many, one in zip(together, fit(day[i], y[i])):
                 assert np.allclose(many[i], one, rtol=1e-9, atol=1e-9, equal_nan=True)
+
+
+def test_whole_sarima_grid_has_the_errors_of_its_residuals():
+    w = np.random.default_rng(3).normal(0, 5, (4, 50))
+    grid = np.array(list(itertools.product(models.ARMA_GRID, repeat=4)))
+    assert np.allclose(models._grid_errors(w, 12), models._arma_residuals(w, grid[None], 12)[0], rtol=1e-11)
