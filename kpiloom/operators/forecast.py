@@ -116,7 +116,7 @@ def seasonal_naive_forecast(history: DataFrame, keys=("metric_id",), horizon: in
     """Step k repeats v(n - season + ((k - 1) mod season) + 1); series with n >= season."""
     keys = list(keys)
     part = Window.partitionBy(*keys)
-    h = history.withColumn("_rd", F.row_number().over(part.orderBy(F.col("date").desc()))).withColumn(
+    h = _dealt(history.select(*keys, "date", "value"), keys).withColumn("_rd", F.row_number().over(part.orderBy(F.col("date").desc()))).withColumn(
         "_n", F.count("*").over(part)
     ).withColumn("_last", F.max("date").over(part))
     last = h.where((F.col("_n") >= season) & (F.col("_rd") <= season)).withColumn("_idx", season + 1 - F.col("_rd"))

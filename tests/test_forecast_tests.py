@@ -57,6 +57,11 @@ def test_short_histories_are_fitted_by_many_tasks(spark):
     assert fits.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_naive_forecasts_are_made_by_many_tasks(spark):
+    made = FC.spread_bounds(FC.seasonal_naive_forecast(points(spark, {i: [(d, i + d) for d in range(20)] for i in range(60)})))
+    assert made.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_accuracy_sorts_each_history_once(spark):
     series = {1: [(d, d * d) for d in range(50)], 2: [(d, d % 7) for d in range(9)], 3: [(d, 1) for d in range(7)]}
     got = FC.seasonal_naive_accuracy(points(spark, series))
