@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from kpiloom.operators import evaluate
 from kpiloom.operators.evaluate import evaluate_metrics
 
 
@@ -31,3 +32,12 @@ def test_days_of_one_source_are_spread(spark, plain_joins):
     assert {(v.metric_id, v.date): v.value for v in values} == {
         (m, first + dt.timedelta(days=d)): 3.0 if m == 2 else 4.0 * d + 600 for m in (1, 2, 3) for d in range(100)}
     assert len(values) == 300 and len({v.task for v in values}) > 3
+
+
+def test_more_metrics_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(evaluate, "METRICS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    facts = spark.createDataFrame([("a", dt.date(2024, 1, 1), 1.0)], "source_id string, date date, revenue double")
+    metrics = spark.createDataFrame([("a", i, "SUM(revenue)") for i in range(2 * tasks)], "source_id string, metric_id int, expression string")
+    values = evaluate_metrics(facts, metrics, by=["date"])
+    assert f", {tasks})" in values._jdf.queryExecution().executedPlan().toString() and values.count() == 2 * tasks
